@@ -1,0 +1,30 @@
+"""Joins against dimension-like tables with a checked broadcast.
+
+A side is broadcast only after counting it: the count is bounded by
+``limit + 1`` rows, so checking a large table never scans more than needed to
+prove it is too large.  Beyond the bound the join is left to the planner
+(sort-merge, or a runtime broadcast chosen by adaptive execution).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def bounded_rows(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def maybe_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it is proven to hold at most ``limit`` rows, else ``df``."""
+    return F.broadcast(df) if bounded_rows(df, limit) else df
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
+                   limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact table to a small table, broadcasting it when its size is proven."""
+    return fact.join(maybe_broadcast(dim, limit), on, how)
