@@ -19,11 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+_NUMBER = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
 # Whole numbers written plainly: sign and digits, then an optional zero fraction.
-_PLAIN_WHOLE = r"^[ \t]*([+-]?[0-9]+)(?:\.0*)?[ \t]*$"
-_INFINITY = r"^[ \t]*[+-]?(?i:inf|infinity)[ \t]*$"
-_LONG_LIMIT = 9.2e18
+_PLAIN_WHOLE = r"^[ \t]*([+-]?[0-9]+)(?:\.0*)?[ \t]*\z"
+_INFINITY = r"^[ \t]*[+-]?(?i:inf|infinity)[ \t]*\z"
+_LONG_LOW, _LONG_HIGH = -9.223372036854775808e18, 9.223372036854775808e18
 
 
 def _trimmed(text: Column) -> Column:
@@ -48,7 +48,7 @@ def to_whole(text: Column) -> Column:
     whole_double = F.when(
         text.rlike(_NUMBER)
         & (as_double == F.floor(as_double))
-        & (F.abs(as_double) <= _LONG_LIMIT),
+        & (as_double >= _LONG_LOW) & (as_double < _LONG_HIGH),
         as_double.cast("bigint"),
     )
     return F.coalesce(plain, whole_double)
@@ -80,5 +80,5 @@ def digits_only_int(text: Column, allow_fraction: bool = False) -> Column:
     a DOUBLE; otherwise it is an INT.  Any other text is NULL.
     """
     if allow_fraction:
-        return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), text.try_cast("double"))
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+        return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))

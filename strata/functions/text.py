@@ -10,7 +10,7 @@ BOM = "\ufeff"
 
 def drop_final_cr(line: Column) -> Column:
     """The line without one final carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def drop_bom(line: Column) -> Column:
@@ -29,7 +29,7 @@ def clean_name(name: Column) -> Column:
     Spaces are replaced one for one, so ``'Visit  Date'`` is ``'visit__date'``.
     The cleaning is idempotent.
     """
-    stripped = F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
+    stripped = F.regexp_replace(name, r"(?U)^\s+|\s+\z", "")
     return F.replace(F.lower(stripped), F.lit(" "), F.lit("_"))
 
 
