@@ -41,3 +41,8 @@ def clean_name_py(name: str) -> str:
 def count_char(text: Column, char: str) -> Column:
     """Occurrences of one character in ``text``."""
     return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

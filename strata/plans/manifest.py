@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import base_name
+from ..functions.text import base_name, utc_date
 from ..operators.joins import maybe_broadcast
 from ..operators.quality import REASON, reason_codes
 from ..presets import CARDIAC
@@ -91,7 +91,7 @@ def reconciliation(raw_df: DataFrame, manifest_df: DataFrame) -> DataFrame:
 def monthly_intake(raw_df: DataFrame, manifest_df: DataFrame, sites_df: DataFrame) -> DataFrame:
     """Landed rows and distinct files per site and UTC month of landing."""
     per_file = raw_df.groupBy(
-        FILE, F.trunc(F.to_date("_ingestion_timestamp_utc"), "month").alias("month")
+        FILE, F.trunc(utc_date(F.col("_ingestion_timestamp_utc")), "month").alias("month")
     ).agg(F.count(F.lit(1)).alias("rows"))
     return _with_site(per_file, manifest_df, sites_df).groupBy("site_code", "month").agg(
         F.sum("rows").cast("bigint").alias("rows"),

@@ -112,7 +112,7 @@ def coercion_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_records_of(typed: DataFrame, contract: RecordContract = CARDIAC,
-                               rsd: float = 0.004) -> DataFrame:
+                               rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of the distinct record count, no exact shuffle.
 
     A bit mask of NULL fields is part of the hashed value, because the hash of

@@ -12,13 +12,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..contract import RecordContract
 from ..operators.assertions import assert_non_empty
 from ..operators.dedup import keep_any, keep_first
-from ..operators.metrics import missing_profile
 from ..operators.quality import REASON, add_rejection_reason, split_valid_rejected, valid_expression
 from ..operators.typing import coerce_record, normalize_column_names, require_columns
 from ..presets import CARDIAC
@@ -89,13 +88,18 @@ def run_silver(bronze: DataFrame, silver_path: str, quarantine_path: str, run_ts
     """Build and write Silver and the quarantine, both replacing earlier versions.
 
     The checked first copies are persisted for the two writes, so the
-    deduplication shuffle runs once; the quarantine is written even when empty,
-    so a clean rerun leaves no stale rejects behind.
+    deduplication shuffle runs once, and the Bronze row count and NULL profile
+    are observed on the typed rows while that shuffle runs (no extra pass).
+    The quarantine is written even when empty, so a clean rerun leaves no
+    stale rejects behind.
     """
     assert_non_empty(bronze, "bronze")
-    typed = typed_records(bronze, contract)
-    profile = {r["column_name"]: r["missing_cells"] for r in missing_profile(typed, contract).collect()}
-    bronze_rows = typed.count()
+    profile = Observation("bronze_profile")
+    typed = typed_records(bronze, contract).observe(
+        profile,
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(n).isNull()).alias(n) for n in contract.names],
+    )
     checked = first_copies(add_rejection_reason(typed, contract), contract).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -106,9 +110,12 @@ def run_silver(bronze: DataFrame, silver_path: str, quarantine_path: str, run_ts
         rejected_rows = write_layer(rejected, quarantine_path, observe="rejected_rows")
     finally:
         checked.unpersist()
+    before = profile.get
+    bronze_rows = int(before["rows"])
+    missing_cells = sum(int(before[n]) for n in contract.names)
     return SilverRun(
         bronze_rows=bronze_rows,
-        missing_cells=int(profile["total"]),
+        missing_cells=missing_cells,
         duplicates_removed=bronze_rows - silver_rows - rejected_rows,
         silver_rows=silver_rows,
         rejected_rows=rejected_rows,

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from strata.plans import records
+from strata.plans import manifest, manifest_sql, native, native_sql, records
 from strata.plans import records_sql as S
 from conftest import data_dir
 
@@ -44,3 +44,24 @@ def test_drop_invalid_keeps_the_valid_record_set(spark, scale):
     d = data_dir(scale)
     got = records.drop_invalid_frame(spark, d).select(*records.CARDIAC.names)
     assert_same_rows(got, S.SILVER_DROP_INVALID_KEYS_SQL, d, ["cardio_raw"])
+
+
+NATIVE = [
+    (native.events_keep_first, native_sql.FIRST_EVENT_PER_KEY_SQL, ["events"]),
+    (native.documents_exact_dedup, native_sql.EXACT_TEXT_DEDUP_SQL, ["documents"]),
+    (native.lineitem_key_uniqueness, native_sql.LINEITEM_KEY_UNIQUENESS_SQL, ["lineitem"]),
+    (native.customer_balance_bins, native_sql.CUSTOMER_BALANCE_BINS_SQL, ["customer"]),
+    (native.orders_csv_round_trip, native_sql.ORDERS_ROUND_TRIP_SQL, ["orders"]),
+    (manifest.late_file_report, manifest_sql.LATE_FILES_SQL, ["source_files", "sites"]),
+    (manifest.manifest_reconciliation, manifest_sql.RECONCILIATION_SQL,
+     ["source_files", "cardio_raw"]),
+    (manifest.monthly_site_intake, manifest_sql.MONTHLY_INTAKE_SQL,
+     ["source_files", "sites", "cardio_raw"]),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql,tables", NATIVE, ids=[q.__name__ for q, _, _ in NATIVE])
+def test_table_query_matches_sql(spark, scale, query, sql, tables):
+    d = data_dir(scale)
+    assert_same_rows(query(spark, d), sql, d, tables)
