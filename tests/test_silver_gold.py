@@ -115,8 +115,11 @@ def test_assertions_fail_before_write(spark):
     rows = record(spark, [{}, {"sex": "0"}])
     g = gold.gold_features(silver.valid_records(rows, RUN), RUN)
     bad = g.withColumn("target", F.lit(2).cast("bigint"))
+    bad_silver = silver.valid_records(rows, RUN).withColumn("target", F.lit(2).cast("bigint"))
+    root = run_dir(spark, "test-assert")
     with pytest.raises(AssertionFailed):
-        gold.run_gold(bad.withColumn("_source_file", F.lit("x")), "/nonexistent", "/nonexistent", RUN)
+        gold.run_gold(bad_silver, f"{root}/gold", f"{root}/summary", RUN)
+    assert not os.path.exists(f"{root}/gold".replace("file:", ""))
     report = {(r["check"], r["column_name"]): r["violations"]
               for r in gold.assertion_report(bad).collect()}
     assert report[("domain", "target")] == 2
