@@ -28,3 +28,16 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
                    limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join a fact table to a small table, broadcasting it when its size is proven."""
     return fact.join(maybe_broadcast(dim, limit), on, how)
+
+
+def materialize_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Compute a per-file or per-key table once, so later jobs do not recompute it.
+
+    Up to ``limit`` rows it becomes a local relation (the rows pass through the
+    driver, a proven small number); beyond that it is checkpointed to the
+    shared checkpoint folder, which also cuts its lineage.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        return df.sparkSession.createDataFrame(rows, df.schema)
+    return df.checkpoint(eager=True)

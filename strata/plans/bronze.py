@@ -19,7 +19,7 @@ from ..contract import RecordContract
 from ..functions.coerce import digits_only_int
 from ..functions.csvtext import field_at, split_fields
 from ..functions.text import base_name
-from ..operators.joins import maybe_broadcast
+from ..operators.joins import materialize_small, maybe_broadcast
 from ..presets import CARDIAC
 from ..session import read_table, run_dir, run_time
 from ..sources import landed_lines as L
@@ -73,9 +73,13 @@ def missing_columns_report(lines: DataFrame, contract: RecordContract = CARDIAC)
     ).filter(F.size("missing_columns") > 0)
 
 
-def dialect_report(lines: DataFrame, contract: RecordContract = CARDIAC) -> DataFrame:
-    """Per file: delimiter, BOM, CRLF, header width, data lines and refusal reason."""
-    dialect = L.dialects(lines)
+def file_verdicts(lines: DataFrame, contract: RecordContract = CARDIAC) -> DataFrame:
+    """One row per file: dialect, header, data-line count, widest line and refusal.
+
+    The table is materialized once (see :func:`materialize_small`), so the data
+    lines are parsed once for these statistics whichever jobs read it later.
+    """
+    dialect = materialize_small(L.dialects(lines))
     stats = L.file_stats(L.parsed_data_lines(lines, dialect))
     lacking = F.size(L.missing_required(F.col("clean_names"), contract.names)) > 0
     data_lines = F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint")
@@ -84,9 +88,16 @@ def dialect_report(lines: DataFrame, contract: RecordContract = CARDIAC) -> Data
         .when(lacking, F.lit("missing_columns"))
         .when(F.col("max_fields") > F.col("header_fields"), F.lit("too_many_fields"))
     )
-    return dialect.join(stats, L.FILE, "left").select(
-        L.FILE, "delimiter", "has_bom", "crlf", "header_fields",
-        data_lines.alias("data_lines"), refused.alias("refused"),
+    verdicts = dialect.join(maybe_broadcast(stats), L.FILE, "left").select(
+        *dialect.columns, data_lines.alias("data_lines"), refused.alias("refused")
+    )
+    return materialize_small(verdicts)
+
+
+def dialect_report(lines: DataFrame, contract: RecordContract = CARDIAC) -> DataFrame:
+    """Per file: delimiter, BOM, CRLF, header width, data lines and refusal reason."""
+    return file_verdicts(lines, contract).select(
+        L.FILE, "delimiter", "has_bom", "crlf", "header_fields", "data_lines", "refused"
     )
 
 
@@ -115,11 +126,10 @@ def row_number_lineage(lines: DataFrame) -> DataFrame:
 def bronze_rows(lines: DataFrame, run_ts: datetime, contract: RecordContract = CARDIAC
                 ) -> tuple[DataFrame, DataFrame]:
     """``(bronze, refused)``: text rows of accepted files and the refused files."""
-    report = dialect_report(lines, contract)
-    accepted = report.filter(F.col("refused").isNull()).select(L.FILE)
-    refused = report.filter(F.col("refused").isNotNull()).select(L.FILE, "refused")
-    dialect = L.dialects(lines).join(maybe_broadcast(accepted), L.FILE, "left_semi")
-    parsed = L.parsed_data_lines(lines, dialect)
+    verdicts = file_verdicts(lines, contract)
+    refused = verdicts.filter(F.col("refused").isNotNull()).select(L.FILE, "refused")
+    accepted = verdicts.filter(F.col("refused").isNull())
+    parsed = L.parsed_data_lines(lines, accepted)
     columns = [*contract.names, *contract.extra_text_columns]
     values = [
         field_at(F.col("fields"), F.array_position(F.col("clean_names"), c)).alias(c)
