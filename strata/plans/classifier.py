@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..contract import RecordContract
 from ..presets import CARDIAC
+from ..session import run_dir
 from . import records
 
 
@@ -54,14 +55,22 @@ def _prepared(gold: DataFrame, contract: RecordContract) -> DataFrame:
     )
 
 
-def fit_and_score(gold: DataFrame, contract: RecordContract = CARDIAC
+def fit_and_score(gold: DataFrame, model_path: str, contract: RecordContract = CARDIAC
                   ) -> tuple[PipelineModel, DataFrame]:
-    """Fit on training rows; ``(patient_record_id, held_out, score)`` for every row."""
+    """Fit on training rows, save the model to ``model_path``, score every row.
+
+    Scoring uses the saved model as loaded back: a freshly fitted logistic
+    regression keeps its training summary, which holds the session and cannot
+    be shipped to executors once the session has observed metrics.
+    """
     data = (
         _prepared(gold, contract).withColumn("held_out", held_out(contract))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    model = diagnosis_pipeline(contract).fit(data.filter(~F.col("held_out")))
+    diagnosis_pipeline(contract).fit(data.filter(~F.col("held_out"))).write().overwrite().save(
+        model_path
+    )
+    model = PipelineModel.load(model_path)
     scored = model.transform(data).select(
         contract.id_column, "held_out", "label",
         vector_to_array("probability")[1].alias("score"),
@@ -77,5 +86,6 @@ def held_out_auc(scored: DataFrame) -> float:
 
 def target_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every Gold record of the snapshot with a model trained on 4/5 of them."""
-    _, scored = fit_and_score(records.gold_frame(spark, data_dir))
+    model_path = f"{run_dir(spark, 'classifier')}/model"
+    _, scored = fit_and_score(records.gold_frame(spark, data_dir), model_path)
     return scored.select(CARDIAC.id_column, "held_out", "score")
