@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_ROWS = 100_000
+DEFAULT_LOCAL_ROWS = 50_000
 
 
 def bounded_rows(df: DataFrame, limit: int) -> bool:
@@ -30,7 +31,7 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
     return fact.join(maybe_broadcast(dim, limit), on, how)
 
 
-def materialize_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def materialize_small(df: DataFrame, limit: int = DEFAULT_LOCAL_ROWS) -> DataFrame:
     """Compute a per-file or per-key table once, so later jobs do not recompute it.
 
     Up to ``limit`` rows it becomes a local relation (the rows pass through the

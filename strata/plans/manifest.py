@@ -131,6 +131,24 @@ def site_violations(quarantine: DataFrame, manifest_df: DataFrame, sites_df: Dat
     )
 
 
+def site_quality_trend(checked: DataFrame, manifest_df: DataFrame, sites_df: DataFrame
+                       ) -> DataFrame:
+    """Kept records, rejected records and rejected share per site and landing month.
+
+    ``checked`` holds the first copies with their reasons; counts are taken per
+    file and month first, so the site join sees one row per file and month.
+    """
+    month = F.trunc(utc_date(F.col("_ingestion_timestamp_utc")), "month").alias("month")
+    per_file = checked.groupBy(FILE, month).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col(REASON) != "").alias("rejected"),
+    )
+    return _with_site(per_file, manifest_df, sites_df).groupBy("site_code", "month").agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("rejected").cast("bigint").alias("rejected"),
+    ).withColumn("rejected_share", F.col("rejected") / F.col("records"))
+
+
 # --- (spark, data_dir) entry points ----------------------------------------------
 
 def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +172,9 @@ def per_site_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = silver.quarantine_records(records.raw(spark, data_dir))
     return site_violations(quarantine, manifest(spark, data_dir), sites(spark, data_dir))
+
+
+def per_site_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected share of first-copy records per sending site and landing month."""
+    checked = silver.checked_first_copies(records.raw(spark, data_dir))
+    return site_quality_trend(checked, manifest(spark, data_dir), sites(spark, data_dir))

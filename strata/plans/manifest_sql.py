@@ -18,10 +18,10 @@ WITH first_path AS (
                  site_id NULLS LAST, declared_rows NULLS LAST) AS _r FROM source_files)
   WHERE _r = 1)
 SELECT f.file_path, s.site_code, f.extracted_on, f.received_at,
-       CAST(floor((epoch_us(f.received_at) - epoch_us(CAST(f.extracted_on AS TIMESTAMPTZ)))
+       CAST(floor((epoch_us(f.received_at) - epoch_us(CAST(f.extracted_on AS TIMESTAMP)))
                   / 86400000000.0) AS INTEGER) AS delay_days
 FROM first_path f LEFT JOIN sites s USING (site_id)
-WHERE floor((epoch_us(f.received_at) - epoch_us(CAST(f.extracted_on AS TIMESTAMPTZ)))
+WHERE floor((epoch_us(f.received_at) - epoch_us(CAST(f.extracted_on AS TIMESTAMP)))
             / 86400000000.0) > 30
 """
 
@@ -44,9 +44,36 @@ FROM actual a LEFT JOIN latest l USING (_source_file)
 
 MONTHLY_INTAKE_SQL = f"""
 WITH {_FIRST_DELIVERY.strip()}
-SELECT fs.site_code, CAST(date_trunc('month', CAST(r._ingestion_timestamp_utc AS DATE)) AS DATE)
+SELECT fs.site_code, CAST(date_trunc('month', CAST(timezone('UTC', r._ingestion_timestamp_utc) AS DATE)) AS DATE)
        AS month, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT r._source_file) AS BIGINT) AS files
 FROM cardio_raw r LEFT JOIN file_site fs USING (_source_file)
 GROUP BY 1, 2
 """
+
+
+def site_quality_trend_sql(first_copies_sql: str) -> str:
+    """Per site and landing month: first copies, rejected ones and their share.
+
+    ``first_copies_sql`` is a query of the first copies with ``_rejection_reason``.
+    """
+    return f"""
+WITH {_FIRST_DELIVERY.strip()},
+firsts AS ({first_copies_sql})
+SELECT fs.site_code,
+       CAST(date_trunc('month', CAST(timezone('UTC', c._ingestion_timestamp_utc) AS DATE)) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE c._rejection_reason <> '') AS BIGINT) AS rejected,
+       count(*) FILTER (WHERE c._rejection_reason <> '') / count(*) AS rejected_share
+FROM firsts c LEFT JOIN file_site fs USING (_source_file)
+GROUP BY 1, 2
+"""
+
+
+def _site_quality_trend() -> str:
+    from .records_sql import CHECKED_FIRST_COPIES_SQL
+
+    return site_quality_trend_sql(CHECKED_FIRST_COPIES_SQL)
+
+
+SITE_QUALITY_TREND_SQL = _site_quality_trend()

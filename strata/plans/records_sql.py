@@ -253,3 +253,7 @@ PER_FILE_SCORECARD_SQL = _with(
 )
 
 SILVER_DROP_INVALID_KEYS_SQL = _with(f"SELECT {KEYS} FROM valid")
+
+
+# First copies with their reasons, as one self-contained query.
+CHECKED_FIRST_COPIES_SQL = _with("SELECT * FROM checked")

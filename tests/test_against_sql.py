@@ -57,6 +57,8 @@ NATIVE = [
      ["source_files", "cardio_raw"]),
     (manifest.monthly_site_intake, manifest_sql.MONTHLY_INTAKE_SQL,
      ["source_files", "sites", "cardio_raw"]),
+    (manifest.per_site_quality_trend, manifest_sql.SITE_QUALITY_TREND_SQL,
+     ["source_files", "sites", "cardio_raw"]),
 ]
 
 
