@@ -1,6 +1,7 @@
 """Continuous jobs: batch size never changes the result, and a resumed run loses
 or doubles nothing."""
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -83,8 +84,9 @@ def test_replayed_batch_replaces_its_output(spark, landed):
     paths = landing.LandingPaths(run_dir(spark, "t-stream-replay"))
     job = landing.LandingSilver(spark, paths)
     batch = spark.read.parquet(landed[0])
-    job.process(batch, 0)
-    job.process(batch, 0)
+    updates = job.first_seen(batch, batch_time=dt.datetime(2026, 1, 1))
+    job.process(updates, 0)
+    job.process(updates, 0)
     assert landing.silver_of(spark, paths).count() == silver.valid_records(batch, run_time()).count()
 
 
