@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ..contract import RecordContract
 from ..functions.coerce import digits_only_int
 from ..functions.csvtext import field_at, split_fields
-from ..functions.text import base_name
 from ..operators.joins import materialize_small, maybe_broadcast
 from ..presets import CARDIAC
 from ..session import read_table, run_dir, run_time
@@ -254,5 +253,3 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, _ = bronze_rows(lines_table(spark, data_dir), run_time())
     return infer_types(bronze, [*CARDIAC.names, *CARDIAC.extra_text_columns])
 
-
-__all__ = ["base_name"]
