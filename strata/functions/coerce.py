@@ -43,14 +43,14 @@ def to_whole(text: Column) -> Column:
     fractions, too many digits) go through DOUBLE and are kept only when
     whole and within the BIGINT range.
     """
-    trimmed = _trimmed(text)
-    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
-    # Fast path without a regular expression: digits with an optional sign and
-    # nothing else around them but spaces and tabs (Spark's cast would also
-    # accept other white space, which the first/last character test excludes).
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    # Fast path without a regular expression or trimming: text that starts with
+    # a digit or sign and ends with a digit is cast directly (Spark's cast would
+    # also accept surrounding white space, which this test excludes); padded
+    # text takes the exact path below.
     simple = F.when(
         last.between("0", "9") & (first.between("0", "9") | first.isin("+", "-")),
-        trimmed.try_cast("bigint"),
+        text.try_cast("bigint"),
     )
     plain = F.coalesce(simple, F.regexp_extract(text, _PLAIN_WHOLE, 1).try_cast("bigint"))
     as_double = _trimmed(text).try_cast("double")
