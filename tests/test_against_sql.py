@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from strata.plans import manifest, manifest_sql, native, native_sql, records
+from strata.plans import bronze, bronze_sql, manifest, manifest_sql, native, native_sql, records
 from strata.plans import records_sql as S
 from conftest import data_dir
 
@@ -67,3 +67,19 @@ NATIVE = [
 def test_table_query_matches_sql(spark, scale, query, sql, tables):
     d = data_dir(scale)
     assert_same_rows(query(spark, d), sql, d, tables)
+
+
+LINES = [
+    (bronze.csv_header_names, bronze_sql.HEADER_NAMES_SQL),
+    (bronze.require_columns_report, bronze_sql.MISSING_COLUMNS_SQL),
+    (bronze.malformed_line_report, bronze_sql.MALFORMED_LINES_SQL),
+    (bronze.landed_dialect_report, bronze_sql.DIALECT_REPORT_SQL),
+    (bronze.typed_bronze_scan, bronze_sql.TYPED_POSITIONAL_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", LINES, ids=[q.__name__ for q, _ in LINES])
+def test_line_query_matches_sql(spark, scale, query, sql):
+    d = data_dir(scale)
+    assert_same_rows(query(spark, d), sql, d, ["cardio_lines"])
