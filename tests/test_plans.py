@@ -45,3 +45,12 @@ def test_profiles_read_only_record_columns(spark, sf_small):
     plan = plan_of(records.missing_profile(spark, sf_small))
     read = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "note" not in read and "_source_file" not in read
+
+
+@pytest.mark.parametrize("query", [manifest.monthly_site_intake, manifest.per_site_cohort_summary,
+                                   manifest.quarantine_by_site, manifest.per_site_quality_trend],
+                         ids=lambda q: q.__name__)
+def test_site_reports_join_small_tables_by_broadcast(spark, sf_small, query):
+    plan = plan_of(query(spark, sf_small))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
