@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.session import run_dir as shared_folder
 
-__all__ = ["shared_folder", "stored"]
+__all__ = ["join_groups", "shared_folder", "stored"]
 
 
 def stored(table: DataFrame, name: str) -> DataFrame:
@@ -14,3 +15,18 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = shared_folder(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+#: Tasks among which the rows of one key are dealt.
+SALTS = 16
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, deal_by: str) -> DataFrame:
+    """Left-join rows to at most one row of `groups` by `key`, where one key may hold most rows.
+
+    The rows of a key are dealt by the hash of `deal_by`; `groups`, which should hold only keys
+    that add something, is repeated for each deal.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(deal_by), F.lit(SALTS)).cast("int"))
+    repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(repeated, [key, "_salt"], "left").drop("_salt")

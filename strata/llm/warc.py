@@ -23,15 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.shared import shared_folder, stored
+from strata.llm.shared import join_groups, shared_folder, stored
 from strata.llm.word_arrays import quoted
 
 #: Payload bytes of one shard, before compression.
 SHARD_BYTES = 128 << 20
 #: Compressed bytes after which a shard starts its next file.
 FILE_BYTES = 64 << 20
-#: Tasks among which equal payloads are dealt.
-SALTS = 16
 _RECORD_ID = "tag:strata,2025:page/"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MEMBERS = "shard int, id string, digest string, place int, member binary"
@@ -94,8 +92,7 @@ def write_warc(
     )
     starts = _shard_starts(sizes, shard_bytes)
     first = sizes.where(F.col("size") >= revisit_from).groupBy("sha").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null")
-    salted = first.select("sha", F.col("first").cast("string").alias("first"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    revisits = sizes.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")).join(salted, ["sha", "salt"]).where("not id <=> first")
+    revisits = join_groups(sizes, first.select("sha", F.col("first").cast("string").alias("first")), "sha", "id").where("first is not null and not id <=> first")
     order = pages.select(F.col(quoted(page_id))).schema[0].dataType
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
