@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.word_arrays import text_bytes, with_text_columns
+from strata.llm.word_arrays import HashTable, text_bytes, with_text_columns
 
 #: How byte-level BPE vocabularies split text before any merge.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -35,7 +35,7 @@ def byte_letters() -> dict[str, int]:
 
 
 class MergeTable:
-    """Ranks of symbol pairs in an open-addressed table, looked up for whole arrays."""
+    """Ranks of symbol pairs, and the symbol that each pair becomes."""
 
     def __init__(self, definition: dict):
         model, steps = definition["model"], definition.get("pre_tokenizer") or {}
@@ -50,37 +50,7 @@ class MergeTable:
         pairs = [x if isinstance(x, list) else x.split(" ") for x in model["merges"]]
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], np.int64)
         self.result = np.array([vocab[a + b] for a, b in pairs], np.int64)
-        self.bits = int(len(keys) * 8).bit_length()
-        self.key = np.full(1 << self.bits, -1, np.int64)
-        self.rank = np.full(1 << self.bits, _NONE, np.int64)
-        self.probes = 1
-        left, slot = np.arange(len(keys)), self._slot(keys)
-        while len(left):
-            taken, first = np.unique(slot[left], return_index=True)
-            first = first[self.key[taken] == -1]
-            placed = left[first]
-            self.key[slot[placed]], self.rank[slot[placed]] = keys[placed], placed
-            left = np.setdiff1d(left, placed)
-            slot[left] = (slot[left] + 1) % len(self.key)
-            self.probes += len(left) > 0
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left << 32 | right
-        slot = self._slot(keys)
-        out = np.where(self.key[slot] == keys, self.rank[slot], _NONE)
-        open_ = np.flatnonzero((self.key[slot] != keys) & (self.key[slot] != -1))
-        for _ in range(self.probes):
-            if not len(open_):
-                break
-            slot[open_] = (slot[open_] + 1) % len(self.key)
-            there = self.key[slot[open_]]
-            same = there == keys[open_]
-            out[open_[same]] = self.rank[slot[open_[same]]]
-            open_ = open_[~same & (there != -1)]
-        return out
+        self.ranks = HashTable(keys, np.arange(len(keys)), _NONE)
 
     def count(self, pieces: list[str]) -> np.ndarray:
         """The number of tokens of each non-empty pre-token."""
@@ -120,7 +90,7 @@ class MergeTable:
         out = np.full(len(at), _NONE, np.int64)
         inner = np.flatnonzero(at + 1 < len(symbols))
         inner = inner[owner[at[inner]] == owner[at[inner] + 1]]
-        out[inner] = self.ranks(symbols[at[inner]], symbols[at[inner] + 1])
+        out[inner] = self.ranks.get(symbols[at[inner]] << 32 | symbols[at[inner] + 1])
         return out
 
 

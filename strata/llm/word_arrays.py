@@ -135,6 +135,38 @@ def shingles(words: Words, size: int, short_texts: bool = True) -> tuple[np.ndar
     return sums, first
 
 
+class HashTable:
+    """Values of distinct non-negative 64-bit keys, looked up for whole arrays."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: int):
+        self.bits, self.default = max(4, int(len(keys) * 4).bit_length()), default
+        self.keys = np.full(1 << self.bits, -1, np.int64)
+        self.values = np.full(1 << self.bits, default, np.int64)
+        left, slot = np.arange(len(keys)), self._slot(keys)
+        while len(left):
+            taken, first = np.unique(slot[left], return_index=True)
+            placed = left[first[self.keys[taken] == -1]]
+            self.keys[slot[placed]], self.values[slot[placed]] = keys[placed], values[placed]
+            left = np.setdiff1d(left, placed)
+            slot[left] = (slot[left] + 1) % len(self.keys)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * _BASE) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        slot = self._slot(keys)
+        there = self.keys[slot]
+        out = np.where(there == keys, self.values[slot], self.default)
+        left = np.flatnonzero((there != keys) & (there != -1))
+        while len(left):
+            slot[left] = (slot[left] + 1) % len(self.keys)
+            there = self.keys[slot[left]]
+            same = there == keys[left]
+            out[left[same]] = self.values[slot[left[same]]]
+            left = left[~same & (there != -1)]
+        return out
+
+
 def steps(texts: pa.Array, limit: int = STEP_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges with at most `limit` bytes of text each, or one text."""
     _, offsets = text_bytes(texts)
