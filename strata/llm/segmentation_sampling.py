@@ -24,12 +24,10 @@ from pyspark.sql import types as T
 from strata.llm.word_arrays import HashTable, hash_runs, list_array, mix, powers, quoted, with_text_columns
 
 _SPACE = 0x2581
-#: Larger steps than elsewhere, so that more words share their lattice.
-STEP_BYTES = 6 << 20
 _SEGMENTATION = T.StructType([
     T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("log_probability", T.DoubleType()), T.StructField("inclusion", T.DoubleType()),
 ])
-FIELDS = T.StructType([T.StructField("segmentations", T.ArrayType(_SEGMENTATION))])
+FIELDS = T.StructType([T.StructField("segmentations", T.ArrayType(_SEGMENTATION)), T.StructField("decodes_to_text", T.BooleanType())])
 
 
 class Pieces:
@@ -51,7 +49,7 @@ class Pieces:
         score = np.array([library.get_score(i) for i in range(library.vocab_size())])
         self.log_weight = -np.log(np.clip(-score, 0, len(score)) + 10)
         self.byte_weight = -np.log(2.0 * len(score))
-        self.is_byte = np.isin(np.arange(len(score)), self.byte)
+        self.log_weight[self.byte] = self.byte_weight
         self.longest = max(map(len, texts))
         self.power = powers(self.longest)
         known: dict[int, int] = {}
@@ -73,57 +71,61 @@ class Lattice:
     """Pieces that can begin at each character of some words, with their chances there."""
 
     def __init__(self, pieces: Pieces, codes: np.ndarray, offsets: np.ndarray):
-        stop = np.repeat(offsets[1:], np.diff(offsets))
+        left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(codes))
         at, key = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
-        starts, ids, lengths = [], [], []
+        count, found = np.zeros(len(codes), np.int64), []
         for size in range(1, pieces.longest + 1):
             key = key + (codes[at + size - 1].astype(np.uint64) + np.uint64(1)) * pieces.power[size - 1]
-            found = pieces.table.get((mix(key) >> np.uint64(1)).view(np.int64))
+            ids = pieces.table.get((mix(key) >> np.uint64(1)).view(np.int64))
             if size == 1:
-                found[found == -2] = -1
-                single = found.copy()
-            piece = found >= 0
-            starts.append(at[piece])
-            ids.append(found[piece])
-            lengths.append(np.full(piece.sum(), size))
-            more = (found > -2) & (at + size < stop[at])
+                # A character that is no piece is spelled in bytes; -1 stands for several.
+                spelled = np.flatnonzero(ids < 0)
+                more = (ids > -2) & (left > 1)
+                ids[spelled] = np.where(codes[spelled] < 0x80, pieces.byte[codes[spelled] & 0x7F], -1)
+                found.append((at, count.copy(), ids, size))
+                count += 1
+            else:
+                piece = ids >= 0
+                start = at[piece]
+                found.append((start, count[start], ids[piece], size))
+                count[start] += 1
+                more = (ids > -2) & (left[at] > size)
             at, key = at[more], key[more]
-        # A character that is no piece is spelled in bytes.
-        spelled = np.flatnonzero(single < 0)
-        starts.append(spelled)
-        ids.append(np.where(codes[spelled] < 0x80, pieces.byte[codes[spelled] & 0x7F], -1))
-        lengths.append(np.ones(len(spelled), np.int64))
-        seen, places = np.zeros(len(codes), np.int64), []
-        for at in starts:
-            places.append(seen[at])
-            seen[at] += 1
-        self.first = np.concatenate([[0], np.cumsum(seen)])
-        start, self.piece, length = (np.empty(self.first[-1], np.int64) for _ in range(3))
-        for at, place, piece, size in zip(starts, places, ids, lengths):
+        # Pieces lie in order of the characters left to the end of their word, then of their place.
+        by_left = np.argsort(_short(left), kind="stable")
+        ends = np.cumsum(count[by_left])
+        self.after = np.empty(len(codes), np.int64)
+        self.after[by_left] = ends
+        self.first = self.after - count
+        self.codes, n = codes, int(count.sum())
+        self.start, self.end, self.piece = (np.empty(n, np.int64) for _ in range(3))
+        self.last = np.empty(n, bool)
+        for at, place, ids, size in found:
             place = place + self.first[at]
-            start[place], self.piece[place], length[place] = at, piece, size
-        self.start, self.end, self.code = start, start + length, codes[start]
-        self.last = self.end == stop[start]
-        n_bytes = 1 + (self.code > 0x7F) + (self.code > 0x7FF) + (self.code > 0xFFFF)
-        weight = np.where((self.piece >= 0) & ~pieces.is_byte[self.piece], pieces.log_weight[self.piece], n_bytes * pieces.byte_weight)
+            self.start[place], self.end[place], self.piece[place], self.last[place] = at, at + size, ids, left[at] == size
+        total = pieces.log_weight[self.piece]
+        several = np.flatnonzero(self.piece < 0)
+        code = codes[self.start[several]]
+        total[several] = pieces.byte_weight * (2 + (code > 0x7FF) + (code > 0xFFFF))
         # From the ends of the words backwards: the total weight of all ways on from a character.
         ahead = np.zeros(len(codes) + 1)
-        left = stop - np.arange(len(codes))
-        by_left = np.argsort(_short(left), kind="stable")
         cuts = np.searchsorted(left[by_left], np.arange(1, left.max(initial=0) + 2))
-        total = np.zeros(len(start))
         for a, b in zip(cuts, cuts[1:]):
             nodes = by_left[a:b]
-            edges, owner = ranges(self.first[nodes], self.first[nodes + 1])
-            total[edges] = weight[edges] + np.where(self.last[edges], 0, ahead[self.end[edges]])
-            begin = np.searchsorted(owner, np.arange(len(nodes)))
-            most = np.maximum.reduceat(total[edges], begin)
-            ahead[nodes] = most + np.log(np.add.reduceat(np.exp(total[edges] - most[owner]), begin))
+            begin = self.first[nodes]
+            own = slice(begin[0], ends[b - 1])
+            total[own] += np.where(self.last[own], 0, ahead[self.end[own]])
+            begin = begin - begin[0]
+            most = np.maximum.reduceat(total[own], begin)
+            total[own] -= np.repeat(most, count[nodes])
+            rest = np.log(np.add.reduceat(np.exp(total[own]), begin))
+            total[own] -= np.repeat(rest, count[nodes])
+            ahead[nodes] = most + rest
         # Multiples of a power of two add up without rounding, so sums don't depend on the batch.
-        self.log_chance = _rounded(np.minimum(total - ahead[start], 0))
+        self.log_chance = _rounded(np.minimum(total, 0))
         self.chance = _rounded(np.exp(self.log_chance))
-        running = np.cumsum(self.chance)
-        self.before = running - self.chance - (running - self.chance)[self.first[start]]
+        running = np.cumsum(self.chance) - self.chance
+        self.before = running - running[self.first[self.start]]
 
     def walk(self, node: np.ndarray, seed: np.ndarray, base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw pieces from each node to the end of its word; returns them in order with their walk's number."""
@@ -132,7 +134,7 @@ class Lattice:
         while len(live):
             draw = uniform(seed + (base + node).astype(np.uint64))
             # From the longest piece down, as long ones are likelier; `before` is what shorter ones take.
-            edge = self.first[node + 1] - 1
+            edge = self.after[node] - 1
             on = np.flatnonzero(draw <= self.before[edge])
             while len(on):
                 edge[on] -= 1
@@ -214,7 +216,7 @@ def draw_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k: i
             break
         place = np.arange(len(edge)) - cuts[owner]
         other = np.log(np.maximum(-np.expm1(log), 1e-300))
-        open_ = np.flatnonzero((place >= begin[owner]) & (lattice.first[lattice.start[edge] + 1] - lattice.first[lattice.start[edge]] > 1))
+        open_ = np.flatnonzero((place >= begin[owner]) & (log < 0))
         salt = np.uint64((2 * turn + 1) << 48)
         draw = uniform(seeds[owner[open_]] + salt + (in_text[unit[open_]] + lattice.start[edge[open_]]).astype(np.uint64))
         ahead = below(upto[open_] - upto[cuts[owner[open_]]] + other[open_], value[owner[open_]], draw)
@@ -232,7 +234,7 @@ def draw_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k: i
             edges, _, of, sums, values = paths[p]
             a, b = of[i], of[i + 1]
             at = int(a + values[a:b].argmax())
-            lo, hi = lattice.first[lattice.start[edges[at]]], lattice.first[lattice.start[edges[at]] + 1]
+            lo, hi = lattice.first[lattice.start[edges[at]]], lattice.after[lattice.start[edges[at]]]
             chance = lattice.chance[lo:hi].tolist()
             taken = used.setdefault((p, at), [int(edges[at] - lo)])
             for x in taken:
@@ -295,7 +297,7 @@ def _piece_ids(pieces: Pieces, lattice: Lattice, edges: np.ndarray) -> np.ndarra
     spelled = np.flatnonzero(ids < 0)
     if not len(spelled):
         return ids
-    data = [pieces.byte[list(chr(lattice.code[edges[i]]).encode())] for i in spelled]
+    data = [pieces.byte[list(chr(lattice.codes[lattice.start[edges[i]]]).encode())] for i in spelled]
     return np.insert(np.delete(ids, spelled), np.repeat(spelled - np.arange(len(spelled)), [len(d) for d in data]), np.concatenate(data))
 
 
@@ -305,7 +307,8 @@ def sample_segmentations(docs: DataFrame, model: str, *, key: str = "doc_id", te
     Each has the piece ids, its log-probability, and `inclusion`, the chance that such a draw holds
     it. They are ordered by their noisy log-probability and depend on the row's key alone, not on
     partitions. A text with fewer segmentations has them all; a null or empty text has an empty
-    one. `model` is the path of the model file, read on the driver.
+    one. `decodes_to_text` tells whether the last one spells the text again, which fails only where
+    the model's normalisation changes it. `model` is the path of the model file, read on the driver.
     """
     with open(model, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -319,11 +322,13 @@ def sample_segmentations(docs: DataFrame, model: str, *, key: str = "doc_id", te
         flat = [one for row in found for one in row]
         ids = list_array(np.concatenate([[0], np.cumsum([len(x) for x, _, _ in flat])]), np.concatenate([x for x, _, _ in flat]).astype(np.int32))
         rows = pa.StructArray.from_arrays([ids, pa.array([x for _, x, _ in flat], pa.float64()), pa.array([x for _, _, x in flat], pa.float64())], names=_SEGMENTATION.names)
-        return [list_array(np.concatenate([[0], np.cumsum([len(x) for x in found])]), rows)]
+        decoded = loaded[0].library.decode([row[-1][0].tolist() for row in found])
+        same = [a == (b or "") for a, b in zip(decoded, batch.column(text).to_pylist())]
+        return [list_array(np.concatenate([[0], np.cumsum([len(x) for x in found])]), rows), same]
 
     seeded = docs.withColumn("_seed", F.xxhash64(F.col(quoted(key))))
     names = [c for c in docs.columns if keep is None or c in keep]
-    return with_text_columns(seeded, text, FIELDS, compute, [*names, "_seed"], STEP_BYTES).drop("_seed")
+    return with_text_columns(seeded, text, FIELDS, compute, [*names, "_seed"]).drop("_seed")
 
 
 def decode_pieces(rows: DataFrame, model: str, *, pieces: str = "pieces", out: str = "decoded") -> DataFrame:
@@ -342,8 +347,6 @@ def decode_pieces(rows: DataFrame, model: str, *, pieces: str = "pieces", out: s
 
 
 def document_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Two sampled segmentations of each document, and whether the first decodes to its text."""
+    """Two sampled segmentations of each document, and whether they decode to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    sampled = sample_segmentations(spark.read.parquet(f"{sf_dir}/documents.parquet"), model, keep=["doc_id", "text"])
-    decoded = decode_pieces(sampled.withColumn("pieces", F.col("segmentations")[0]["pieces"]), model)
-    return decoded.select("doc_id", "segmentations", F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("decodes_to_text"))
+    return sample_segmentations(spark.read.parquet(f"{sf_dir}/documents.parquet"), model, keep=["doc_id"])

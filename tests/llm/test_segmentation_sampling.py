@@ -69,6 +69,7 @@ def test_round_trip_and_independence_of_partitions(spark):
     one, many = (sample_segmentations(d, PATH, k=3) for d in (docs.coalesce(1), docs.repartition(7)))
     rows = one.orderBy("doc_id").collect()
     assert rows == many.orderBy("doc_id").collect() and len(rows) == len(texts)
+    assert all(r.decodes_to_text for r in rows)
     flat = decode_pieces(one.select("doc_id", F.explode("segmentations").alias("s")).select("doc_id", "s.pieces"), PATH).collect()
     assert all(r.decoded == (texts[r.doc_id] or "") for r in flat)
     assert all(len({tuple(s.pieces) for s in r.segmentations}) == len(r.segmentations) for r in rows)
