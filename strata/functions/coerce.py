@@ -23,7 +23,8 @@ _NUMBER = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
 # Whole numbers written plainly: sign and digits, then an optional zero fraction.
 _PLAIN_WHOLE = r"^[ \t]*([+-]?[0-9]+)(?:\.0*)?[ \t]*\z"
 _INFINITY = r"^[ \t]*[+-]?(?i:inf|infinity)[ \t]*\z"
-_LONG_LOW, _LONG_HIGH = -9.223372036854775808e18, 9.223372036854775808e18
+# Sign, digits before and after the point, exponent.
+_PARTS = r"^[ \t]*([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?[ \t]*\z"
 
 
 def _trimmed(text: Column) -> Column:
@@ -39,9 +40,9 @@ def to_whole(text: Column) -> Column:
     """BIGINT value of ``text`` when it denotes a whole number, else NULL.
 
     Plain integers (``42``, ``+42``, `` 42.00``) are cast from their digits
-    with one regular expression; other numbers (exponents, non-zero
-    fractions, too many digits) go through DOUBLE and are kept only when
-    whole and within the BIGINT range.
+    with one regular expression; others are written out from their digits and
+    exponent, so no digit is rounded away, and kept only when no digit is left
+    behind the point and the value is within the BIGINT range.
     """
     first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
     # Fast path without a regular expression or trimming: text that starts with
@@ -53,14 +54,15 @@ def to_whole(text: Column) -> Column:
         text.try_cast("bigint"),
     )
     plain = F.coalesce(simple, F.regexp_extract(text, _PLAIN_WHOLE, 1).try_cast("bigint"))
-    as_double = _trimmed(text).try_cast("double")
-    whole_double = F.when(
-        text.rlike(_NUMBER)
-        & (as_double == F.floor(as_double))
-        & (as_double >= _LONG_LOW) & (as_double < _LONG_HIGH),
-        as_double.cast("bigint"),
+    part = lambda i: F.regexp_extract(text, _PARTS, i)
+    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
+    kept = F.rtrim(digits, F.lit("0"))
+    exponent = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int"))
+    zeros = exponent.cast("bigint") - F.length(part(3)) + F.length(digits) - F.length(kept)
+    written_out = F.when(kept == "", F.lit("0")).when(
+        zeros.between(0, 19), F.concat(part(1), kept, F.repeat(F.lit("0"), zeros.cast("int")))
     )
-    return F.coalesce(plain, whole_double)
+    return F.coalesce(plain, F.when(text.rlike(_NUMBER), written_out.try_cast("bigint")))
 
 
 def to_decimal(text: Column) -> Column:

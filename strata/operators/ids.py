@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 DEFAULT_BUCKET = 1 << 20
 
 
@@ -26,8 +28,10 @@ def running_offsets(counts: DataFrame, order_columns, count_col: str, partitions
     """
     spark = counts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n, *order_columns).withColumn(
-        "_range", F.spark_partition_id()
+    # Stored with its range numbers: drawn a second time, the ranges could differ.
+    ranged = stored(
+        counts.repartitionByRange(n, *order_columns).withColumn("_range", F.spark_partition_id()),
+        "running-offsets",
     )
     before = Window.partitionBy("_range").orderBy(*order_columns).rowsBetween(
         Window.unboundedPreceding, -1

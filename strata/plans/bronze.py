@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from ..contract import RecordContract
 from ..functions.coerce import digits_only_int
 from ..functions.csvtext import field_at, split_fields
-from ..operators.joins import materialize_small, maybe_broadcast
 from ..presets import CARDIAC
-from ..session import read_table, run_dir, run_time
+from ..session import read_table, run_dir, run_time, stored
 from ..sources import landed_lines as L
 from ..sources.layers import write_layer
 
@@ -75,10 +74,10 @@ def missing_columns_report(lines: DataFrame, contract: RecordContract = CARDIAC)
 def file_verdicts(lines: DataFrame, contract: RecordContract = CARDIAC) -> DataFrame:
     """One row per file: dialect, header, data-line count, widest line and refusal.
 
-    The table is materialized once (see :func:`materialize_small`), so the data
-    lines are parsed once for these statistics whichever jobs read it later.
+    The table is stored once, so the data lines are parsed once for these
+    statistics whichever jobs read it later.
     """
-    dialect = materialize_small(L.dialects(lines))
+    dialect = stored(L.dialects(lines), "dialects")
     stats = L.file_stats(L.parsed_data_lines(lines, dialect))
     lacking = F.size(L.missing_required(F.col("clean_names"), contract.names)) > 0
     data_lines = F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint")
@@ -87,10 +86,10 @@ def file_verdicts(lines: DataFrame, contract: RecordContract = CARDIAC) -> DataF
         .when(lacking, F.lit("missing_columns"))
         .when(F.col("max_fields") > F.col("header_fields"), F.lit("too_many_fields"))
     )
-    verdicts = dialect.join(maybe_broadcast(stats), L.FILE, "left").select(
+    verdicts = dialect.join(stats, L.FILE, "left").select(
         *dialect.columns, data_lines.alias("data_lines"), refused.alias("refused")
     )
-    return materialize_small(verdicts)
+    return stored(verdicts, "file-verdicts")
 
 
 def dialect_report(lines: DataFrame, contract: RecordContract = CARDIAC) -> DataFrame:

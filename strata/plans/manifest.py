@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import base_name, utc_date
-from ..operators.joins import maybe_broadcast
 from ..operators.quality import REASON, reason_codes
 from ..presets import CARDIAC
 from ..session import read_table
@@ -45,12 +44,12 @@ def file_sites(manifest_df: DataFrame, sites_df: DataFrame) -> DataFrame:
     """``(_source_file, site_code)`` from the earliest delivery of each file."""
     first = _earliest_per_file(manifest_df).select(FILE, "site_id")
     codes = sites_df.select("site_id", "site_code")
-    return first.join(maybe_broadcast(codes), "site_id", "left").select(FILE, "site_code")
+    return first.join(codes, "site_id", "left").select(FILE, "site_code")
 
 
 def _with_site(per_file: DataFrame, manifest_df: DataFrame, sites_df: DataFrame) -> DataFrame:
     """Attach site codes to a table already aggregated per file."""
-    return per_file.join(maybe_broadcast(file_sites(manifest_df, sites_df)), FILE, "left")
+    return per_file.join(file_sites(manifest_df, sites_df), FILE, "left")
 
 
 def late_files(manifest_df: DataFrame, sites_df: DataFrame, days: int = 30) -> DataFrame:
@@ -64,7 +63,7 @@ def late_files(manifest_df: DataFrame, sites_df: DataFrame, days: int = 30) -> D
     codes = sites_df.select("site_id", "site_code")
     return (
         first.withColumn("delay_days", delay).filter(F.col("delay_days") > days)
-        .join(maybe_broadcast(codes), "site_id", "left")
+        .join(codes, "site_id", "left")
         .select("file_path", "site_code", "extracted_on", "received_at", "delay_days")
     )
 
@@ -83,7 +82,7 @@ def reconciliation(raw_df: DataFrame, manifest_df: DataFrame) -> DataFrame:
         .when(F.col("declared_rows") == F.col("actual_rows"), F.lit("match"))
         .otherwise(F.lit("mismatch"))
     )
-    return actual.join(maybe_broadcast(declared), FILE, "left").select(
+    return actual.join(declared, FILE, "left").select(
         FILE, F.col("actual_rows").cast("bigint"), "declared_rows", status.alias("status")
     )
 

@@ -112,7 +112,7 @@ def coercion_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_records_of(typed: DataFrame, contract: RecordContract = CARDIAC,
-                               rsd: float = 0.005) -> DataFrame:
+                               log_buckets: int = 16) -> DataFrame:
     """HyperLogLog estimate of the distinct record count, no exact shuffle.
 
     A bit mask of NULL fields is part of the hashed value, because the hash of
@@ -125,7 +125,8 @@ def approx_distinct_records_of(typed: DataFrame, contract: RecordContract = CARD
         F.lit(0),
     )
     value = F.struct(mask.alias("_nulls"), *[F.col(n) for n in contract.names])
-    return typed.agg(F.approx_count_distinct(value, rsd).cast("double").alias("approx_distinct"))
+    sketch = F.hll_sketch_agg(F.xxhash64(value), log_buckets)
+    return typed.agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_distinct"))
 
 
 def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,19 +36,13 @@ def run_time() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the session's parallelism when it has fewer splits.
-
-    The typing and parsing expressions are CPU-bound per row; a table stored as
-    one small row group would run them in one task.  Large inputs already have
-    more splits than cores and are returned unchanged, with no extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read from there by every later job."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Load table ``name`` stored as ``<data_dir>/<name>.parquet``, spread over the cores."""
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    """Load table ``name`` stored as ``<data_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -3,7 +3,7 @@
 Everything here is column expressions plus per-file aggregates, so files of any
 size parse in parallel: a file's dialect (delimiter, byte-order mark, header)
 comes from its line 1, is gathered into a table of one row per file, and is
-joined back to the data lines (broadcast when that table is proven small).
+joined back to the data lines.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.csvtext import detect_delimiter, split_fields, split_raw
 from ..functions.text import BOM, base_name, clean_name, drop_bom, drop_final_cr
 from ..operators.ids import DEFAULT_BUCKET, dense_positions
-from ..operators.joins import maybe_broadcast
 
 FILE = "file_name"
 LINE_NO = "line_number"
@@ -57,7 +56,7 @@ def parsed_data_lines(lines: DataFrame, dialect: DataFrame | None = None) -> Dat
     """Data lines with their file's dialect, unquoted ``fields`` and ``field_count``."""
     dialect = dialects(lines) if dialect is None else dialect
     joined = data_lines(lines).join(
-        maybe_broadcast(dialect.select(FILE, "delimiter", "clean_names", "header_fields")),
+        dialect.select(FILE, "delimiter", "clean_names", "header_fields"),
         FILE,
     )
     raw_fields = split_raw(F.col(TEXT), F.col("delimiter"))

@@ -5,7 +5,7 @@ import pytest
 from compare import assert_same_rows
 from strata.plans import bronze, bronze_sql, manifest, manifest_sql, native, native_sql, records
 from strata.plans import records_sql as S
-from conftest import data_dir
+from table_folders import data_dir
 
 CASES = [
     (records.coerce_numeric, S.COERCED_RECORDS_SQL),

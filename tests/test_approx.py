@@ -4,7 +4,7 @@ import bisect
 
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from strata.plans import records
 from strata.presets import CARDIAC
 from strata.session import run_time

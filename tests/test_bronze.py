@@ -7,7 +7,7 @@ import pytest
 
 from brute import RECORD, bronze_of
 from compare import assert_same_rows
-from conftest import data_dir
+from table_folders import data_dir
 from strata.plans import bronze, bronze_sql
 from strata.sources import landed_lines as L
 

@@ -2,6 +2,7 @@
 
 import glob
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -24,6 +25,17 @@ def test_semicolon_csv_with_bom_round_trip(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_cells_come_back_unchanged(spark):
+    # Made-up cells with outer spaces, empty text beside NULL, and microseconds.
+    moment = datetime(2025, 3, 4, 5, 6, 7, 890123)
+    rows = [(1, "  both ", moment), (2, "", None), (3, None, moment), (4, "\ttab", None), (5, " ", moment)]
+    df = spark.createDataFrame(rows, "id long, text string, at timestamp")
+    path = f"{run_dir(spark, 'test-csv')}/out"
+    write_csv_with_bom(df, path, delimiter=";")
+    assert sorted(map(tuple, read_csv_detected(spark, path, df.schema).collect())) == rows
+    assert read_csv_detected(spark, path, df.schema, delimiter=";").count() == 5
+
+
 def test_infer_types(spark):
     df = spark.createDataFrame(
         [("1", "1.5", "x", None), (" 2 ", "2", "3", None), (None, "-inf", "4", None)],

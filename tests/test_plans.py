@@ -4,7 +4,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from strata.operators.ids import dense_positions
 from strata.plans import bronze, manifest, native, records
 
 
@@ -31,6 +33,17 @@ def test_no_python_in_data_path(spark, sf_small, query):
         assert marker not in plan
 
 
+def test_dense_ids_do_not_depend_on_exchange_reuse(spark):
+    rows = spark.range(300_000).select(F.concat(F.lit("f"), F.lpad("id", 7, "0")).alias("file"), F.lit(1).cast("bigint").alias("row"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        numbered = dense_positions(rows.repartition(8), "n", ["file"], F.floor(F.col("row") / 1000), ["row"])
+        wrong = numbered.where(F.col("n") != F.substring("file", 2, 7).cast("bigint") + 1).count()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert wrong == 0
+
+
 def test_keep_first_limits_each_key_before_the_shuffle(spark, sf_small):
     plan = plan_of(records.dedup_keep_first(spark, sf_small))
     assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -8,6 +8,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators.metrics import summary_long
 from strata.plans import bronze, silver
@@ -105,3 +106,17 @@ def test_landed_csv_stream_takes_each_file_once(spark, sf_small):
     want, _ = bronze.bronze_rows(lines, run_time())
     want = want.drop("_ingestion_timestamp_utc")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_stream_survives_a_first_batch_without_valid_records(spark, landed):
+    rows = spark.read.parquet(landed[0]).limit(50)
+    paths = landing.LandingPaths(run_dir(spark, "t-stream-rejected"))
+    job = landing.LandingSilver(spark, paths)
+    # Made-up rows: an age that no rule accepts.
+    job.process(job.first_seen(rows.withColumn("age", F.lit("-5")), batch_time=dt.datetime(2026, 1, 1)), 0)
+    first = {r["metric"]: r["value"] for r in spark.read.parquet(paths.summary).collect()}
+    assert first["number_of_records"] == 0 and None in first.values()
+    valid = spark.read.parquet(landed[0])
+    job.process(job.first_seen(valid, batch_time=dt.datetime(2026, 1, 2)), 1)
+    second = {r["metric"]: r["value"] for r in spark.read.parquet(paths.summary).collect()}
+    assert second == {r["metric"]: r["value"] for r in summary_long(silver.valid_records(valid, run_time()), CARDIAC).collect()}

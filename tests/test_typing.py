@@ -14,6 +14,8 @@ TEXTS = [
     "abc", "NA", "n/a", "NULL", "?", "-", "1d", "1,5", "0,3", "５５", "55\n", "\n55",
     "inf", "-inf", "INF", "Infinity", "-Infinity", "nan", "NaN", "9223372036854775807",
     "9223372036854775808", "99999999999999999999", "1.2.3", "+", ".", "e5", "1e", "3.7",
+    "55.00000000000000001", "1e-400", "9007199254740993e0", "-12.50e1", "0e99999999999", "1e99999999999",
+    "-9223372036854775808.0", "00012.30e2",
 ]
 
 
