@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import run_dir as shared_folder
+from strata.session import stored
 
 __all__ = ["join_groups", "shared_folder", "stored"]
 
-
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """The table, written once to the shared folder and read from there ever after."""
-    path = shared_folder(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 #: Tasks among which the rows of one key are dealt.
 SALTS = 16
 
