@@ -54,9 +54,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def write_in_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The id and text of each document with two sampled segmentations."""
+    """Two sampled segmentations of each document, by id; either decodes to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sample_segmentations(docs, model, keep=["doc_id", "text"])
+    return sample_segmentations(docs, model, keep=["doc_id"])
 
 
 STAGES = [
