@@ -36,13 +36,49 @@ def numeric_text(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), _trimmed(text))
 
 
+def _digits_and_power(text: Column) -> tuple[Column, Column]:
+    """A number's digits without outer zeros, and the power of ten that scales them.
+
+    The power is NULL when the written exponent is outside the INT range.
+    """
+    part = lambda i: F.regexp_extract(text, _PARTS, i)
+    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
+    kept = F.rtrim(digits, F.lit("0"))
+    exponent = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int"))
+    return kept, exponent.cast("bigint") - F.length(part(3)) + F.length(digits) - F.length(kept)
+
+
+def _written_out(text: Column) -> Column:
+    """BIGINT value of a number, written out from its digits and exponent.
+
+    No digit is rounded away; NULL when one is left behind the point or the
+    value is outside the BIGINT range.
+    """
+    kept, zeros = _digits_and_power(text)
+    sign = F.regexp_extract(text, _PARTS, 1)
+    return F.when(kept == "", F.lit("0")).when(
+        zeros.between(0, 19), F.concat(sign, kept, F.repeat(F.lit("0"), zeros.cast("int")))
+    ).try_cast("bigint")
+
+
+def is_fractional(text: Column) -> Column:
+    """TRUE when ``text`` denotes a number that is not whole, judged on the digits written."""
+    kept, power = _digits_and_power(text)
+    tiny = F.startswith(F.regexp_extract(text, _PARTS, 4), F.lit("-"))
+    # Without a point or a minus sign a number is whole, which spares most texts the patterns.
+    possible = F.contains(text, F.lit(".")) | F.contains(text, F.lit("-"))
+    fractional = possible & text.rlike(_NUMBER) & (kept != "") & F.coalesce(power < 0, tiny)
+    return F.coalesce(fractional, F.lit(False))
+
+
 def to_whole(text: Column) -> Column:
     """BIGINT value of ``text`` when it denotes a whole number, else NULL.
 
     Plain integers (``42``, ``+42``, `` 42.00``) are cast from their digits
-    with one regular expression; others are written out from their digits and
-    exponent, so no digit is rounded away, and kept only when no digit is left
-    behind the point and the value is within the BIGINT range.
+    with one regular expression; others take the exact path of
+    :func:`_written_out`.  That path is the function of an array of one text,
+    which keeps it out of the generated code: with it, the code for a whole
+    record passes the JVM's limit of 64 KB and the stage runs interpreted.
     """
     first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
     # Fast path without a regular expression or trimming: text that starts with
@@ -54,15 +90,8 @@ def to_whole(text: Column) -> Column:
         text.try_cast("bigint"),
     )
     plain = F.coalesce(simple, F.regexp_extract(text, _PLAIN_WHOLE, 1).try_cast("bigint"))
-    part = lambda i: F.regexp_extract(text, _PARTS, i)
-    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
-    kept = F.rtrim(digits, F.lit("0"))
-    exponent = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int"))
-    zeros = exponent.cast("bigint") - F.length(part(3)) + F.length(digits) - F.length(kept)
-    written_out = F.when(kept == "", F.lit("0")).when(
-        zeros.between(0, 19), F.concat(part(1), kept, F.repeat(F.lit("0"), zeros.cast("int")))
-    )
-    return F.coalesce(plain, F.when(text.rlike(_NUMBER), written_out.try_cast("bigint")))
+    exact = F.transform(F.array(text), _written_out)[0]
+    return F.coalesce(plain, F.when(text.rlike(_NUMBER), exact))
 
 
 def to_decimal(text: Column) -> Column:
