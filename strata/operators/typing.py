@@ -6,10 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..contract import RecordContract
-from ..functions.coerce import coerce
+from ..functions.coerce import coerce, is_fractional
 from ..functions.text import clean_name_py
 
 
+class FractionalValuesError(ValueError):
+    """Whole-number fields hold fractional numbers; ``report`` counts them per file and field."""
+
+    def __init__(self, report: DataFrame):
+        self.report = report
+        shown = report.orderBy("_source_file", "column_name").limit(5).collect()
+        found = "; ".join(f"{r['_source_file']} {r['column_name']}: {r['cells']}" for r in shown)
+        super().__init__(f"fractional numbers in whole-number fields, first: {found}")
+
+
 class MissingColumnsError(ValueError):
     """A table lacks required record columns; ``missing`` lists them in contract order."""
 
@@ -55,3 +65,22 @@ def coerce_record(df: DataFrame, contract: RecordContract) -> DataFrame:
         for f in contract.fields
     }
     return df.select(*[typed.get(c, F.col(c)) for c in df.columns])
+
+
+def fractional_cells(bronze: DataFrame, contract: RecordContract) -> DataFrame:
+    """Per source file and whole-number field: cells that hold a fractional number.
+
+    These cells type to NULL.  Only files and fields that have some are listed,
+    with the smallest row number among them.
+    """
+    cells = F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("_text"))
+        for f in contract.fields if f.kind == "whole"
+    ])
+    return (
+        normalize_column_names(bronze)
+        .select("_source_file", "_source_row_number", F.inline(cells))
+        .filter(is_fractional(F.col("_text")))
+        .groupBy("_source_file", "column_name")
+        .agg(F.count(F.lit(1)).alias("cells"), F.min("_source_row_number").alias("first_row_number"))
+    )

@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..contract import RecordContract
-from ..functions.coerce import digits_only_int
+from ..functions.coerce import digits_only_int, to_decimal
 from ..functions.csvtext import field_at, split_fields
 from ..presets import CARDIAC
 from ..session import read_table, run_dir, run_time, stored
 from ..sources import landed_lines as L
+from ..sources.csv_files import file_lines
 from ..sources.layers import write_layer
 
 log = logging.getLogger(__name__)
 
 LINES = "cardio_lines"
+LOGGED_REFUSALS = 20
 
 
 class NoRowsError(RuntimeError):
@@ -71,14 +73,15 @@ def missing_columns_report(lines: DataFrame, contract: RecordContract = CARDIAC)
     ).filter(F.size("missing_columns") > 0)
 
 
-def file_verdicts(lines: DataFrame, contract: RecordContract = CARDIAC) -> DataFrame:
+def file_verdicts(lines: DataFrame, contract: RecordContract = CARDIAC,
+                  delimiter: str | None = None) -> DataFrame:
     """One row per file: dialect, header, data-line count, widest line and refusal.
 
     The table is stored once, so the data lines are parsed once for these
     statistics whichever jobs read it later.
     """
-    dialect = stored(L.dialects(lines), "dialects")
-    stats = L.file_stats(L.parsed_data_lines(lines, dialect))
+    dialect = stored(L.dialects(lines, delimiter), "dialects")
+    stats = L.file_stats(L.parsed_data_lines(lines, dialect, delimiter))
     lacking = F.size(L.missing_required(F.col("clean_names"), contract.names)) > 0
     data_lines = F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint")
     refused = (
@@ -121,13 +124,16 @@ def row_number_lineage(lines: DataFrame) -> DataFrame:
 
 # --- Bronze --------------------------------------------------------------------------
 
-def bronze_rows(lines: DataFrame, run_ts: datetime, contract: RecordContract = CARDIAC
-                ) -> tuple[DataFrame, DataFrame]:
-    """``(bronze, refused)``: text rows of accepted files and the refused files."""
-    verdicts = file_verdicts(lines, contract)
+def bronze_rows(lines: DataFrame, run_ts: datetime, contract: RecordContract = CARDIAC,
+                delimiter: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(bronze, refused)``: text rows of accepted files and the refused files.
+
+    A given ``delimiter`` replaces detection for every file.
+    """
+    verdicts = file_verdicts(lines, contract, delimiter)
     refused = verdicts.filter(F.col("refused").isNotNull()).select(L.FILE, "refused")
     accepted = verdicts.filter(F.col("refused").isNull())
-    parsed = L.parsed_data_lines(lines, accepted)
+    parsed = L.parsed_data_lines(lines, accepted, delimiter)
     columns = [*contract.names, *contract.extra_text_columns]
     values = [
         field_at(F.col("fields"), F.array_position(F.col("clean_names"), c)).alias(c)
@@ -144,19 +150,27 @@ def bronze_rows(lines: DataFrame, run_ts: datetime, contract: RecordContract = C
 
 
 def ingest(lines: DataFrame, bronze_path: str, run_ts: datetime | None = None,
-           contract: RecordContract = CARDIAC) -> tuple[int, list]:
-    """Write Bronze from landed lines, replacing it; return its row count and refusals.
+           contract: RecordContract = CARDIAC, delimiter: str | None = None
+           ) -> tuple[int, DataFrame]:
+    """Write Bronze from landed lines, replacing it; return its row count and the refused files.
 
-    Fails when no file yields a row.
+    The refused files are a table ``(file_name, refused)``, of which the log
+    names the first few.  Fails when no file yields a row.
     """
-    bronze, refused = bronze_rows(lines, run_ts or run_time(), contract)
-    refusals = [(r[L.FILE], r["refused"]) for r in refused.collect()]
-    for name, reason in refusals:
-        log.warning("refused landed file %s: %s", name, reason)
+    bronze, refused = bronze_rows(lines, run_ts or run_time(), contract, delimiter)
+    for row in refused.limit(LOGGED_REFUSALS).collect():
+        log.warning("refused landed file %s: %s", row[L.FILE], row["refused"])
     rows = write_layer(bronze, bronze_path, observe="bronze_rows")
     if not rows:
         raise NoRowsError("no landed file yielded a Bronze row")
-    return rows, refusals
+    return rows, refused
+
+
+def ingest_folder(spark: SparkSession, folder: str, bronze_path: str,
+                  run_ts: datetime | None = None, contract: RecordContract = CARDIAC,
+                  delimiter: str | None = None) -> tuple[int, DataFrame]:
+    """:func:`ingest` for the CSV files at any depth of a folder; fails when it is missing."""
+    return ingest(file_lines(spark, folder), bronze_path, run_ts, contract, delimiter)
 
 
 def typed_positional(lines: DataFrame, contract: RecordContract = CARDIAC) -> DataFrame:
@@ -177,30 +191,88 @@ def typed_positional(lines: DataFrame, contract: RecordContract = CARDIAC) -> Da
     return data.withColumn("_f", fields).select(L.FILE, L.LINE_NO, *typed)
 
 
-def infer_types(df: DataFrame, columns) -> DataFrame:
-    """Cast text columns to BIGINT or DOUBLE when every present value allows it.
+# Cell texts that stand for a missing value.
+MISSING_TEXTS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def column_types(lines: DataFrame) -> DataFrame:
+    """Each header field's type, inferred from that file's own cells.
+
+    One row per file and field: filled cells, those among them that are no
+    number, and ``bigint``, ``double`` or ``string`` (NULL without filled
+    cells).  Cells are counted per file and position before they are shuffled.
+    """
+    cells = L.parsed_data_lines(lines).select(
+        L.FILE, "header_fields", F.posexplode("fields").alias("_at", "_cell")
+    ).filter((F.col("_at") < F.col("header_fields")) & ~F.col("_cell").isin(*MISSING_TEXTS))
+    plain = F.trim("_cell", F.lit(" \t"))
+    whole = plain.rlike(r"^[+-]?[0-9]+\z") & plain.try_cast("bigint").isNotNull()
+    counts = cells.groupBy(L.FILE, (F.col("_at") + 1).alias("position")).agg(
+        F.count(F.lit(1)).alias("filled"),
+        F.count_if(to_decimal(F.col("_cell")).isNull()).alias("texts"),
+        F.count_if(~whole).alias("not_whole"),
+    )
+    filled, texts = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("filled", "texts"))
+    names = header_names(lines, fail_on_collision=False)
+    return names.join(counts, [L.FILE, "position"], "left").select(
+        L.FILE, "position", "clean_name",
+        filled.alias("filled_cells"),
+        texts.alias("text_cells"),
+        F.when(F.col("texts") > 0, "string").when(F.col("not_whole") > 0, "double")
+        .when(F.col("filled") > 0, "bigint").alias("inferred_type"),
+    )
+
+
+def typed_cells(lines: DataFrame) -> DataFrame:
+    """Every data line of every file, its cells typed by their file's own column types.
 
-    One aggregate finds, per column, whether all non-NULL texts are whole
-    numbers or decimals (by the contract's typing rule); the columns are then
-    cast accordingly, and the others stay text.
+    ``cells`` holds one entry per header field, in header order: the clean
+    name, and the value under ``whole``, ``decimal`` or ``text`` by the type
+    that the column has in that file; a missing cell is NULL in all three.
     """
-    from ..functions.coerce import to_decimal, to_whole
-
-    checks = []
-    for c in columns:
-        present = F.col(c).isNotNull()
-        checks.append(F.count_if(present & to_whole(F.col(c)).isNull()).alias(f"{c}__w"))
-        checks.append(F.count_if(present & to_decimal(F.col(c)).isNull()).alias(f"{c}__d"))
-    verdict = df.agg(*checks).first()
-    out = []
-    for c in df.columns:
-        if c in columns and verdict[f"{c}__w"] == 0:
-            out.append(to_whole(F.col(c)).alias(c))
-        elif c in columns and verdict[f"{c}__d"] == 0:
-            out.append(to_decimal(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+    types = column_types(lines).groupBy(L.FILE).agg(
+        F.sort_array(F.collect_list(F.struct("position", "clean_name", "inferred_type"))).alias("_types")
+    )
+
+    def typed(column):
+        text = F.try_element_at("fields", column["position"])
+        text = F.when(~text.isin(*MISSING_TEXTS), text)
+        kind = column["inferred_type"]
+        return F.struct(
+            column["clean_name"].alias("name"),
+            F.when(kind == "bigint", F.trim(text, F.lit(" \t")).try_cast("bigint")).alias("whole"),
+            F.when(kind == "double", to_decimal(text)).alias("decimal"),
+            F.when(kind == "string", text).alias("text"),
+        )
+
+    return L.parsed_data_lines(lines).join(types, L.FILE).select(
+        L.FILE, L.LINE_NO, F.transform("_types", typed).alias("cells")
+    )
+
+
+def filled_share(lines: DataFrame, name: str) -> DataFrame:
+    """How often a column is filled, per file whose header carries it.
+
+    Header fields count when their clean name is ``name`` once runs of
+    underscores are taken as one; spaces and tabs alone do not fill a cell.
+    """
+    found = header_names(lines, fail_on_collision=False).filter(
+        F.regexp_replace("clean_name", "_+", "_") == name
+    ).select(L.FILE, "position", "clean_name")
+    cell = F.try_element_at("fields", F.col("position"))
+    counts = L.parsed_data_lines(lines).join(found, L.FILE).groupBy(L.FILE, "position").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.trim(cell, F.lit(" \t")) != "").alias("filled"),
+    )
+    data_lines, filled = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("lines", "filled"))
+    return found.join(counts, [L.FILE, "position"], "left").select(
+        L.FILE, "position", "clean_name",
+        data_lines.alias("data_lines"), filled.alias("filled_lines"),
+        F.when(F.col("lines") > 0, F.col("filled") / F.col("lines")).alias("filled_share"),
+    )
 
 
 # --- (spark, data_dir) entry points ------------------------------------------------------
@@ -248,7 +320,13 @@ def typed_bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed files read with their detected delimiter and column types inferred."""
-    bronze, _ = bronze_rows(lines_table(spark, data_dir), run_time())
-    return infer_types(bronze, [*CARDIAC.names, *CARDIAC.extra_text_columns])
+    """Landed files read with their detected delimiters and each file's own column types."""
+    return typed_cells(lines_table(spark, data_dir))
+
+
+def csv_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return column_types(lines_table(spark, data_dir))
+
 
+def bronze_visit_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filled_share(lines_table(spark, data_dir), "visit_date")

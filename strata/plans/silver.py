@@ -19,8 +19,15 @@ from ..contract import RecordContract
 from ..operators.assertions import assert_non_empty
 from ..operators.dedup import keep_any, keep_first
 from ..operators.quality import REASON, add_rejection_reason, split_valid_rejected, valid_expression
-from ..operators.typing import coerce_record, normalize_column_names, require_columns
+from ..operators.typing import (
+    FractionalValuesError,
+    coerce_record,
+    fractional_cells,
+    normalize_column_names,
+    require_columns,
+)
 from ..presets import CARDIAC
+from ..session import stored
 from ..sources.layers import write_layer
 
 SILVER_TIME = "_silver_processed_timestamp_utc"
@@ -84,16 +91,21 @@ class SilverRun:
 
 
 def run_silver(bronze: DataFrame, silver_path: str, quarantine_path: str, run_ts: datetime,
-               contract: RecordContract = CARDIAC) -> SilverRun:
+               contract: RecordContract = CARDIAC, strict: bool = False) -> SilverRun:
     """Build and write Silver and the quarantine, both replacing earlier versions.
 
     The checked first copies are persisted for the two writes, so the
     deduplication shuffle runs once, and the Bronze row count and NULL profile
     are observed on the typed rows while that shuffle runs (no extra pass).
     The quarantine is written even when empty, so a clean rerun leaves no
-    stale rejects behind.
+    stale rejects behind.  With ``strict``, fractional numbers in whole-number
+    fields stop the run before anything is written; else they become NULL.
     """
     assert_non_empty(bronze, "bronze")
+    if strict:
+        report = stored(fractional_cells(bronze, contract), "fractional-cells")
+        if not report.isEmpty():
+            raise FractionalValuesError(report)
     profile = Observation("bronze_profile")
     typed = typed_records(bronze, contract).observe(
         profile,

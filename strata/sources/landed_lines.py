@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.csvtext import detect_delimiter, split_fields, split_raw
+from ..functions.csvtext import DELIMITERS, detect_delimiter, split_fields, split_raw
 from ..functions.text import BOM, base_name, clean_name, drop_bom, drop_final_cr
 from ..operators.ids import DEFAULT_BUCKET, dense_positions
 
@@ -32,14 +32,21 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return with_text(lines).filter((F.col(LINE_NO) > 1) & (F.col(TEXT) != ""))
 
 
-def dialects(lines: DataFrame) -> DataFrame:
-    """One row per file: delimiter, BOM and CRLF flags, raw and clean header names."""
+def _choices(delimiter: str | None):
+    return (delimiter,) if delimiter else DELIMITERS
+
+
+def dialects(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
+    """One row per file: delimiter, BOM and CRLF flags, raw and clean header names.
+
+    A given ``delimiter`` replaces detection.
+    """
     header = with_text(lines).filter(F.col(LINE_NO) == 1)
-    delimiter = detect_delimiter(F.col(TEXT))
-    names = split_fields(F.col(TEXT), delimiter)
+    found = F.lit(delimiter) if delimiter else detect_delimiter(F.col(TEXT))
+    names = split_fields(F.col(TEXT), found, _choices(delimiter))
     return header.select(
         FILE,
-        delimiter.alias("delimiter"),
+        found.alias("delimiter"),
         F.startswith(F.col(LINE), F.lit(BOM)).alias("has_bom"),
         F.endswith(F.col(LINE), F.lit("\r")).alias("crlf"),
         names.alias("raw_names"),
@@ -47,21 +54,17 @@ def dialects(lines: DataFrame) -> DataFrame:
     ).withColumn("header_fields", F.size("raw_names").cast("int"))
 
 
-def files(lines: DataFrame) -> DataFrame:
-    """Distinct file names of a lines table."""
-    return lines.select(FILE).distinct()
-
-
-def parsed_data_lines(lines: DataFrame, dialect: DataFrame | None = None) -> DataFrame:
+def parsed_data_lines(lines: DataFrame, dialect: DataFrame | None = None,
+                      delimiter: str | None = None) -> DataFrame:
     """Data lines with their file's dialect, unquoted ``fields`` and ``field_count``."""
-    dialect = dialects(lines) if dialect is None else dialect
+    dialect = dialects(lines, delimiter) if dialect is None else dialect
     joined = data_lines(lines).join(
         dialect.select(FILE, "delimiter", "clean_names", "header_fields"),
         FILE,
     )
-    raw_fields = split_raw(F.col(TEXT), F.col("delimiter"))
+    raw_fields = split_raw(F.col(TEXT), F.col("delimiter"), _choices(delimiter))
     return joined.withColumn("field_count", F.size(raw_fields).cast("int")).withColumn(
-        "fields", split_fields(F.col(TEXT), F.col("delimiter"))
+        "fields", split_fields(F.col(TEXT), F.col("delimiter"), _choices(delimiter))
     )
 
 

@@ -3,7 +3,17 @@
 import pytest
 
 from compare import assert_same_rows
-from strata.plans import bronze, bronze_sql, manifest, manifest_sql, native, native_sql, records
+from strata.plans import (
+    bronze,
+    bronze_sql,
+    manifest,
+    manifest_sql,
+    monitoring,
+    monitoring_sql,
+    native,
+    native_sql,
+    records,
+)
 from strata.plans import records_sql as S
 from table_folders import data_dir
 
@@ -29,6 +39,8 @@ CASES = [
     (records.cross_file_duplicates, S.CROSS_FILE_DUPLICATES_SQL),
     (records.coercion_failure_report, S.COERCION_FAILURES_SQL),
     (records.per_file_scorecard, S.PER_FILE_SCORECARD_SQL),
+    (monitoring.quarantine_damaged_copies, monitoring_sql.DAMAGED_COPIES_SQL),
+    (monitoring.monthly_feature_drift, monitoring_sql.DISTRIBUTION_DRIFT_SQL),
 ]
 
 

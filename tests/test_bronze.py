@@ -1,11 +1,12 @@
 """Bronze from landed lines against a plain-Python reading of the same files."""
 
 import datetime as dt
+import re
 
 import duckdb
 import pytest
 
-from brute import RECORD, bronze_of
+from brute import RECORD, bronze_of, clean, decimal, split_line
 from compare import assert_same_rows
 from table_folders import data_dir
 from strata.plans import bronze, bronze_sql
@@ -75,3 +76,58 @@ def test_refusals_and_header_rules(spark):
     clash = spark.createDataFrame([("l/e.csv", 1, "Age, age ,sex")], lines.schema)
     with pytest.raises(bronze.HeaderCollisionError):
         bronze.header_names(clash)
+
+
+def _files(lines):
+    """Per file: clean header names and the fields of every data line, in plain Python."""
+    texts = {}
+    for name, number, line in sorted(lines):
+        texts.setdefault(name, []).append(line.removesuffix("\r"))
+    for name, (header, *rest) in texts.items():
+        header = header.removeprefix("\ufeff")
+        mark = ";" if header.count(";") > header.count(",") else ","
+        yield name, [clean(x) for x in split_line(header, mark)], [split_line(t, mark) for t in rest if t]
+
+
+def _types(lines):
+    for name, header, rows in _files(lines):
+        for i, column in enumerate(header):
+            cells = [r[i] for r in rows if i < len(r) and r[i] not in bronze.MISSING_TEXTS]
+            texts = sum(decimal(c) is None for c in cells)
+            whole = all(re.fullmatch("[+-]?[0-9]+", c.strip(" \t")) and -2**63 <= int(c) < 2**63 for c in cells)
+            kind = None if not cells else "string" if texts else "bigint" if whole else "double"
+            yield name, i + 1, column, len(cells), texts, kind
+
+
+def _visit_dates(lines):
+    for name, header, rows in _files(lines):
+        for i, column in enumerate(header):
+            if re.sub("_+", "_", column) == "visit_date":
+                filled = sum(i < len(r) and r[i].strip(" \t") != "" for r in rows)
+                yield name, i + 1, column, len(rows), filled, filled / len(rows) if rows else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,plain", [
+    (bronze.csv_file_column_types, _types), (bronze.bronze_visit_date_audit, _visit_dates)])
+def test_column_reports_match_plain_python(spark, scale, query, plain):
+    got = sorted(map(tuple, query(spark, data_dir(scale)).collect()))
+    assert got == sorted(plain(_lines(scale)))
+
+
+def test_each_file_has_its_own_column_types(spark):
+    # Made-up files: the second one holds junk in 'a', a padded and a too large whole number in
+    # 'b', a repeated name, no value in the last column, and a line with a field too many.
+    rows = [("x.csv", 1, "a,b"), ("x.csv", 2, "1,2.5"), ("x.csv", 3, "NaN,-inf"),
+            ("y.csv", 1, "a;b;a;visit  date"), ("y.csv", 2, "junk; 7 ;+1;NA;9"),
+            ("y.csv", 3, "2;9223372036854775808;2"), ("z.csv", 1, "a")]
+    lines = spark.createDataFrame(rows, "file_name string, line_number long, line string")
+    types = {(r[0], r[1]): r["inferred_type"] for r in bronze.column_types(lines).collect()}
+    assert types == {("x.csv", 1): "bigint", ("x.csv", 2): "double", ("y.csv", 1): "string",
+                     ("y.csv", 2): "double", ("y.csv", 3): "bigint", ("y.csv", 4): None, ("z.csv", 1): None}
+    cells = {(r[0], r[1]): [tuple(c) for c in r["cells"]] for r in bronze.typed_cells(lines).collect()}
+    assert cells["x.csv", 3] == [("a", None, None, None), ("b", None, float("-inf"), None)]
+    assert cells["y.csv", 2] == [("a", None, None, "junk"), ("b", None, 7.0, None), ("a", 1, None, None),
+                                 ("visit__date", None, None, None)]
+    assert len(cells) == 4
+    assert bronze.filled_share(lines, "visit_date").first()["filled_share"] == 0.5

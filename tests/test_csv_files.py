@@ -4,11 +4,12 @@ import glob
 import os
 from datetime import datetime
 
-from pyspark.sql import functions as F
+import pytest
 
-from strata.plans.bronze import infer_types
+from brute import RECORD
+from strata.plans import bronze
 from strata.session import run_dir
-from strata.sources.csv_files import detect_file_delimiters, read_csv_detected, write_csv_with_bom
+from strata.sources.csv_files import detect_file_delimiters, file_lines, read_csv_detected, write_csv_with_bom
 
 
 def test_semicolon_csv_with_bom_round_trip(spark):
@@ -36,12 +37,39 @@ def test_cells_come_back_unchanged(spark):
     assert read_csv_detected(spark, path, df.schema, delimiter=";").count() == 5
 
 
-def test_infer_types(spark):
-    df = spark.createDataFrame(
-        [("1", "1.5", "x", None), (" 2 ", "2", "3", None), (None, "-inf", "4", None)],
-        "a string, b string, c string, d string",
-    )
-    out = infer_types(df, ["a", "b", "c", "d"])
-    types = dict(out.dtypes)
-    assert types["a"] == "bigint" and types["b"] == "double" and types["c"] == "string"
-    assert out.filter(F.col("a") == 2).count() == 1
+def test_folder_lines_keep_their_numbers_in_any_split(spark, tmp_path):
+    # Made-up files: one of many splits with carriage returns and blank lines, one without a
+    # final line feed, an empty one, and one that is no CSV file.
+    long = [f" row {i} \r" if i % 7 else "" for i in range(5000)]
+    (tmp_path / "a b" / "c%20d").mkdir(parents=True)
+    (tmp_path / "a b" / "long +1.csv").write_bytes("".join(line + "\n" for line in long).encode())
+    (tmp_path / "a b" / "c%20d" / "short.CSV").write_bytes("x;é\ny".encode())
+    (tmp_path / "empty.csv").write_bytes(b"")
+    (tmp_path / "notes.txt").write_bytes(b"x\n")
+    want = {("long +1.csv", i, line) for i, line in enumerate(long, 1)}
+    want |= {("short.CSV", 1, "x;é"), ("short.CSV", 2, "y")}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        rows = file_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(rows) == len(want)
+    assert {(r["file_name"].rsplit("/", 1)[1], r["line_number"], r["line"]) for r in rows} == want
+
+
+def test_folder_ingest_takes_a_named_delimiter_and_reports_refusals(spark, tmp_path):
+    # Made-up files: one split by '|', which detection does not try, and one without data.
+    (tmp_path / "in").mkdir()
+    cells = [" 1 "] * len(RECORD)
+    (tmp_path / "in" / "a.csv").write_text("|".join(RECORD) + "\n" + "|".join(cells) + "\n")
+    (tmp_path / "in" / "b.csv").write_text("\n")
+    out = str(tmp_path / "bronze")
+    rows, refused = bronze.ingest_folder(spark, str(tmp_path / "in"), out, delimiter="|")
+    assert rows == 1 and [r["refused"] for r in refused.collect()] == ["no_data"]
+    row = spark.read.parquet(out).first()
+    assert [row[c] for c in RECORD] == cells and row["_source_file"] == "a.csv"
+    with pytest.raises(bronze.NoRowsError):
+        bronze.ingest_folder(spark, str(tmp_path / "in"), out)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        bronze.ingest_folder(spark, str(tmp_path / "missing"), out)
