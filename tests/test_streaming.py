@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.dedup import keep_first
 from strata.operators.metrics import summary_long
 from strata.plans import bronze, silver
 from strata.presets import CARDIAC
 from strata.session import run_dir, run_time
-from strata.streaming import csv_ingest, landing
+from strata.streaming import alerts, csv_ingest, landing
 
 
 def _land(raw_path: str, parts: int) -> list[str]:
@@ -120,3 +121,29 @@ def test_stream_survives_a_first_batch_without_valid_records(spark, landed):
     job.process(job.first_seen(valid, batch_time=dt.datetime(2026, 1, 2)), 1)
     second = {r["metric"]: r["value"] for r in spark.read.parquet(paths.summary).collect()}
     assert second == {r["metric"]: r["value"] for r in summary_long(silver.valid_records(valid, run_time()), CARDIAC).collect()}
+
+
+def test_alerts_judge_each_landing_once_whatever_the_batches(spark, landed, sf_small):
+    folder = os.path.dirname(landed[0])
+    raw = spark.read.parquet(os.path.join(sf_small, "cardio_raw.parquet"))
+    order = ["_ingestion_timestamp_utc", "_source_file", "_source_row_number"]
+    typed = silver.add_rejection_reason(silver.typed_records(raw), CARDIAC)
+    first = keep_first(typed, CARDIAC.names, order)
+    bad = F.count_if(F.col("_rejection_reason") != "")
+    want = first.groupBy("_source_file", "_ingestion_timestamp_utc").agg(
+        (F.count(F.lit(1)) - bad).alias("new_valid"), bad.alias("new_rejected"),
+        (bad / F.count(F.lit(1))).alias("rejected_share")).where("rejected_share > 0.15")
+    want = sorted(map(tuple, want.collect()))
+    assert want
+    one = alerts.run_alerts(spark, folder, run_dir(spark, "t-alerts-one"))
+    assert sorted(map(tuple, one.after_last_landing().collect())) == want
+
+    # Stopped after three files, which may cut a landing in two, then resumed.
+    partial = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = run_dir(spark, "t-alerts-resume")
+    for part in (landed[:3], landed[3:]):
+        for p in part:
+            os.link(p, os.path.join(partial, os.path.basename(p)))
+        many = alerts.run_alerts(spark, partial, root, max_files=1)
+    assert sorted(map(tuple, many.after_last_landing().collect())) == want
+    assert many.raised().count() > 0
