@@ -1,10 +1,10 @@
-"""Passages that several documents share, found with a sparse suffix array.
+"""Passages that several documents share, found around common anchors.
 
-Only suffixes that begin at a minimiser are kept: a run of 20 words whose hash is the smallest of
-31 neighbouring runs. Equal text selects equal places, so any 50 words that two documents share hold
-at least one suffix of both. Suffixes whose first 20 words occur in one document alone are dropped.
-The others are sorted by the words that follow, compared with their neighbours and with the
-earliest suffix beside them, and each match is extended to the left and to the right.
+An anchor is a minimiser: a run of 20 words whose hash is the smallest of 31 neighbouring runs. Equal
+text selects equal places, so any 50 words that two documents share hold an anchor of both, at the
+same place. Anchors that occur in one document alone are dropped. Around each of the others, every
+window of 50 words is looked up among those around equal anchors, and the smallest document id that
+has it is its holder. A document's repeated passages are its windows that an earlier one holds.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.shared import join_groups, stored
-from strata.llm.word_arrays import Words, quoted, shingles, split_words, steps, text_bytes, with_text_columns
+from strata.llm.word_arrays import Words, mix, quoted, shingles, split_words, steps, text_bytes, with_text_columns
 
 MIN_WORDS = 50
 ANCHOR_WORDS = 20
-#: The most suffixes with equal first words that one task compares; more are dealt to blocks.
+#: The most equal anchors whose windows one task compares; those of more are dealt out one by one.
 BLOCK = 1 << 15
 _SPANS = T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in ("first", "last", "earlier_id")]))
 
@@ -76,12 +76,9 @@ def find_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     Words are separated by ASCII white space, and A-Z are lower-cased. Returns `doc_id`,
     `text_hash` and `repeats`: the first and last word of each passage, from 0, and the smaller id.
     Ids are integers; a row without one takes part under its text's hash. Rows equal in id and text
-    count as one document, and what a document repeats within itself does not count. Passages are
-    found for certain from `min_words` + 30 words on, shorter ones unless the suffixes sorted beside
-    theirs all match less.
+    count as one document, and what a document repeats within itself does not count.
     """
     size, width = ANCHOR_WORDS, min_words - ANCHOR_WORDS + 1
-    reach = min_words - size
     column = F.col(quoted(text))
     named = docs.select(F.coalesce(F.col(quoted(doc_id)).cast("long"), F.xxhash64(column)).alias("doc"), F.xxhash64(column).alias("text_hash"), column.alias("text"))
 
@@ -93,55 +90,56 @@ def find_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
             place = (first - words.offsets[owner]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *(batch.column(c).take(pa.array(owner)) for c in ("doc", "text_hash")), pa.array(place)], names=["key", "doc", "text_hash", "place"])
 
-    suffixes = stored(named.mapInArrow(select, "key long, doc long, text_hash long, place int"), "suffixes")
-    shared = suffixes.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where("earliest < latest")
-    blocks = shared.select("key", "earliest", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    wanted = (
-        join_groups(suffixes, blocks, "key", "doc").where("blocks is not null")
-        .groupBy("doc", "text_hash").agg(F.collect_set(F.struct("place", "blocks", (F.col("doc") == F.col("earliest")).alias("everywhere"))).alias("places"))
-    )
+    anchored = stored(named.mapInArrow(select, "key long, doc long, text_hash long, place int"), "anchors")
+    shared = anchored.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where("earliest < latest")
+    shared = stored(shared.select("key", (F.col("n") > BLOCK).alias("large")), "shared-anchors")
+    found = _in_small_groups(named, _places(anchored, shared), size, min_words)
+    grouped = found.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "last", "earlier_id")).alias("found"))
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = [_united(spans) for spans in batch.column("found").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("text_hash"), pa.array(merged, _ARROW_SPANS)], names=["doc_id", "text_hash", "repeats"])
+
+    return grouped.mapInArrow(unite, T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text_hash", T.LongType()), T.StructField("repeats", _SPANS)]))
+
+
+def _places(anchored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Where each document has the anchors in question."""
+    chosen = join_groups(anchored, keys, "key", "doc").where("large is not null")
+    return chosen.groupBy("doc", "text_hash").agg(F.collect_set("place").alias("places"))
+
+
+def _anchor_words(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Words of a batch with `text` and `places`, its anchors' first words, and the row of each."""
+    words, places = split_words(batch.column("text")), batch.column("places")
+    owner = np.repeat(np.arange(len(batch)), np.diff(places.offsets.to_numpy()))
+    return words, words.offsets[owner] + places.flatten().to_numpy(), owner
+
+
+def _in_small_groups(named: DataFrame, places: DataFrame, size: int, min_words: int) -> DataFrame:
+    """Repeated passages around anchors of which one task can hold all that are equal."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
-            words = split_words(batch.column("text"))
-            places = batch.column("places")
-            count = np.diff(places.offsets.to_numpy())
-            flat = places.flatten()
-            place, n_blocks, everywhere = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-            owner = np.repeat(np.arange(len(batch)), count)
-            at = words.offsets[owner] + place
-            copies = np.where(everywhere, n_blocks, 1)
-            row = np.repeat(np.arange(len(at)), copies)
-            turn = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
-            doc = batch.column("doc").to_numpy()[owner]
-            block = np.where(everywhere[row], turn, doc[row] % n_blocks[row]).astype(np.int32)
+            words, at, owner = _anchor_words(batch)
             hashes, first = shingles(words, size, short_texts=False)
             key = hashes[np.searchsorted(first, at)].view(np.int64)
-            for part in np.array_split(np.arange(len(row)), len(row) // 20_000 + 1):
-                left, right = _context(words, at[row[part]], size, reach)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[row[part]]), pa.array(block[part]), pa.array(doc[row[part]]), batch.column("text_hash").take(pa.array(owner[row[part]])), pa.array(place[row[part]].astype(np.int32)), _fixed(left), _fixed(right)],
-                    names=["key", "block", "doc", "text_hash", "place", "before", "after"],
-                )
-
-    rows = named.join(wanted, ["doc", "text_hash"]).mapInArrow(extend, "key long, block int, doc long, text_hash long, place int, before binary, after binary")
-    order = ["key", "block", "after", "doc", "place"]
+            place = (at - words.offsets[owner]).astype(np.int32)
+            for part in np.array_split(np.arange(len(at)), len(at) // 20_000 + 1):
+                left, right = _context(words, at[part], size, min_words - size)
+                ids = (batch.column(c).take(pa.array(owner[part])) for c in ("doc", "text_hash"))
+                yield pa.RecordBatch.from_arrays([pa.array(key[part]), *ids, pa.array(place[part]), _fixed(left), _fixed(right)], names=["key", "doc", "text_hash", "place", "before", "after"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
             yield _matches(table, size, min_words)
 
-    found = rows.repartition("key", "block").sortWithinPartitions(*order).mapInArrow(compare, "doc long, text_hash long, first long, last long, earlier_id long")
-    grouped = found.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "last", "earlier_id")).alias("found"))
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            merged = [_united(spans) for spans in batch.column("found").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("text_hash"), pa.array(merged, _ARROW_SPANS)], names=["doc_id", "text_hash", "repeats"])
-
-    return grouped.mapInArrow(unite, T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text_hash", T.LongType()), T.StructField("repeats", _SPANS)]))
+    rows = named.join(places, ["doc", "text_hash"]).mapInArrow(extend, "key long, doc long, text_hash long, place int, before binary, after binary")
+    return rows.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(compare, _FOUND)
 
 
+_FOUND = "doc long, text_hash long, first long, last long, earlier_id long"
 _ARROW_SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("earlier_id", pa.int64())]))
 
 
@@ -152,15 +150,14 @@ def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted rows again, cut only between groups of equal key and block."""
+    """Sorted rows again, cut only between groups of equal key."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not len(batch):
             continue
-        key, block = batch.column("key").to_numpy(), batch.column("block").to_numpy()
-        last = (key[-1], block[-1])
-        begin = int(np.flatnonzero((key != last[0]) | (block != last[1])).max(initial=-1)) + 1
-        if held and (begin or (held[-1].column("key")[-1].as_py(), held[-1].column("block")[-1].as_py()) != last):
+        key = batch.column("key").to_numpy()
+        begin = int(np.searchsorted(key, key[-1]))
+        if held and (begin or held[-1].column("key")[-1].as_py() != key[-1]):
             yield pa.Table.from_batches([*held, batch.slice(0, begin)])
             held = []
         elif begin:
@@ -171,44 +168,30 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _matches(table: pa.Table, size: int, min_words: int) -> pa.RecordBatch:
-    """For each suffix, the passage around it that an earlier document has too."""
-    key, block, doc, place = (table[c].to_numpy() for c in ("key", "block", "doc", "place"))
-    n = len(key)
+    """For each anchor, the passage around it that earlier documents have too; rows are sorted by key and doc."""
+    key, doc, place = (table[c].to_numpy() for c in ("key", "doc", "place"))
+    n, reach = len(key), min_words - size
     sides = []
     for name in ("before", "after"):
-        data = np.frombuffer(b"".join(table[name].to_pylist()), np.uint8).reshape(n, -1, 3)
-        wide = np.zeros((*data.shape[:2], 4), np.uint8)
-        wide[:, :, :3] = data
-        sides.append(wide.view(np.uint32)[:, :, 0])
-
-    def reach(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return tuple(np.logical_and.accumulate((s[a] == s[b]) & (s[a] != 0), axis=1).sum(1) for s in sides)
-
-    row = np.arange(n)
-    fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (block[1:] != block[:-1])])
-    left, right = reach(row[1:], row[:-1])
-    run = fresh.copy()
-    run[1:] |= left + right + size < min_words
-
-    def earliest(starts: np.ndarray) -> np.ndarray:
-        at = np.flatnonzero(starts)
-        number = np.cumsum(starts) - 1
-        order = np.lexsort((place, doc, number))
-        return order[at][number]
-
-    previous = np.where(fresh, row, row - 1)
-    following = np.where(np.append(fresh[1:], True), row, row + 1)
-    found = []
-    for other in (earliest(fresh), earliest(run), previous, following):
-        later = np.flatnonzero(doc[other] < doc)
-        for part in np.array_split(later, len(later) // 50_000 + 1):
-            left, right = reach(part, other[part])
-            long = left + right + size >= min_words
-            part, left, right = part[long], left[long], right[long]
-            found.append(np.stack([part, place[part] - left, place[part] + size + right - 1, doc[other[part]]], 1))
-    rows = np.unique(np.concatenate(found), axis=0)
-    names = ["doc", "text_hash", "first", "last", "earlier_id"]
-    return pa.RecordBatch.from_arrays([pa.array(doc[rows[:, 0]]), pa.array(table["text_hash"].to_numpy()[rows[:, 0]]), *(pa.array(rows[:, i]) for i in (1, 2, 3))], names=names)
+        codes = np.frombuffer(b"".join(table[name].to_pylist()), np.uint8).reshape(n, reach, 3).astype(np.uint64)
+        codes = codes[:, :, 0] << np.uint64(16) | codes[:, :, 1] << np.uint64(8) | codes[:, :, 2]
+        # Column j has the hash of the j nearest words, and whether the text has so many.
+        sums = np.cumsum(mix(codes + (np.arange(reach, dtype=np.uint64) << np.uint64(24))), axis=1, dtype=np.uint64)
+        sides.append((np.pad(sums, ((0, 0), (1, 0))), np.pad(codes != 0, ((0, 0), (1, 0)), constant_values=True)))
+    (left, has_left), (right, has_right) = sides
+    first, last, earlier = np.full(n, np.iinfo(np.int64).max), np.full(n, -1), doc.copy()
+    for j in range(reach + 1):
+        row = np.flatnonzero(has_left[:, j] & has_right[:, reach - j])
+        window = mix(mix(left[row, j] + key[row].view(np.uint64)) + right[row, reach - j])
+        _, holder, of = np.unique(window, return_index=True, return_inverse=True)
+        holder = doc[row[holder]][of]
+        again = holder < doc[row]
+        row, begin = row[again], place[row[again]].astype(np.int64) - j
+        first[row], last[row] = np.minimum(first[row], begin), np.maximum(last[row], begin + min_words - 1)
+        earlier[row] = np.minimum(earlier[row], holder[again])
+    found = np.flatnonzero(last >= 0)
+    ids = (pa.array(table[c].to_numpy()[found]) for c in ("doc", "text_hash"))
+    return pa.RecordBatch.from_arrays([*ids, *(pa.array(x[found]) for x in (first, last, earlier))], names=["doc", "text_hash", "first", "last", "earlier_id"])
 
 
 def _united(spans: list[dict]) -> list[dict]:

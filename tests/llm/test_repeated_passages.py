@@ -39,6 +39,20 @@ def test_equals_brute_force(spark, monkeypatch, block):
     assert got == brute(texts)
 
 
+def test_passages_around_a_frequent_notice(spark):
+    """Pairs share the words before a notice that many documents have, and differ behind it."""
+    rng = random.Random(8)
+    fresh = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    notice = fresh(35)
+    texts = [f"{fresh(40)} {notice} {fresh(40)}" for _ in range(300)]
+    for _ in range(60):
+        before = fresh(25)
+        texts += [f"{fresh(20)} {before} {notice} {fresh(40)}" for _ in range(2)]
+    rng.shuffle(texts)
+    got = {r.doc_id: {k for s in r.repeats for k in range(s["first"], s["last"] + 1)} for r in find_repeated_passages(documents(spark, texts)).collect()}
+    assert len(got) == 60 and got == brute(texts)
+
+
 def test_cutting_leaves_the_first_copy_and_clean_documents(spark):
     texts = sample() + ODD_TEXTS
     docs = documents(spark, texts)
