@@ -93,7 +93,10 @@ def find_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     anchored = stored(named.mapInArrow(select, "key long, doc long, text_hash long, place int"), "anchors")
     shared = anchored.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where("earliest < latest")
     shared = stored(shared.select("key", (F.col("n") > BLOCK).alias("large")), "shared-anchors")
-    found = _in_small_groups(named, _places(anchored, shared), size, min_words)
+    found = _in_small_groups(named, _places(anchored, shared.where("not large")), size, min_words)
+    large = shared.where("large")
+    if not large.isEmpty():
+        found = found.union(_in_large_groups(named, _places(anchored, large), size, min_words))
     grouped = found.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "last", "earlier_id")).alias("found"))
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,6 +142,26 @@ def _in_small_groups(named: DataFrame, places: DataFrame, size: int, min_words:
     return rows.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(compare, _FOUND)
 
 
+def _in_large_groups(named: DataFrame, places: DataFrame, size: int, min_words: int) -> DataFrame:
+    """Repeated passages around anchors of any number; each window finds its holder by itself."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small(batches):
+            words, at, _ = _anchor_words(batch)
+            hashes, first = shingles(words, min_words, short_texts=False)
+            # A window is wanted if an anchor begins at one of its first words.
+            anchors_before = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(words.hash)))])
+            wanted = anchors_before[first + min_words - size + 1] > anchors_before[first]
+            hashes, first = hashes[wanted], first[wanted]
+            owner = np.searchsorted(words.offsets, first, side="right") - 1
+            ids = (batch.column(c).take(pa.array(owner)) for c in ("doc", "text_hash"))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *ids, pa.array(first - words.offsets[owner])], names=["window", "doc", "text_hash", "first"])
+
+    windows = stored(named.join(places, ["doc", "text_hash"]).mapInArrow(cut, "window long, doc long, text_hash long, first long"), "windows")
+    holders = windows.groupBy("window").agg(F.min("doc").alias("earlier_id"), F.max("doc").alias("latest")).where("earlier_id < latest").drop("latest")
+    return join_groups(windows, holders, "window", "doc").where("earlier_id < doc").select("doc", "text_hash", "first", (F.col("first") + min_words - 1).alias("last"), "earlier_id")
+
+
 _FOUND = "doc long, text_hash long, first long, last long, earlier_id long"
 _ARROW_SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("earlier_id", pa.int64())]))
 

@@ -39,8 +39,10 @@ def test_equals_brute_force(spark, monkeypatch, block):
     assert got == brute(texts)
 
 
-def test_passages_around_a_frequent_notice(spark):
+@pytest.mark.parametrize("block", [1 << 15, 40])
+def test_passages_around_a_frequent_notice(spark, monkeypatch, block):
     """Pairs share the words before a notice that many documents have, and differ behind it."""
+    monkeypatch.setattr(module, "BLOCK", block)
     rng = random.Random(8)
     fresh = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
     notice = fresh(35)
