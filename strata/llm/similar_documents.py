@@ -308,7 +308,14 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """The documents whose id is the smallest of their group of near-duplicates."""
-    key = options.get("doc_id", "doc_id")
-    kept = similar_documents(docs, **options).where("doc_id = component_id").select(F.col("doc_id").alias(key))
-    return docs.join(kept, key, "left_semi")
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    A row without an id stays only if no row of its group has one. Of rows with equal ids in one
+    group one stays, and of rows that repeat both id and text, too, even if the text is null or blank.
+    """
+    doc_id, text = (F.col(quoted(options.pop(name, name))) for name in ("doc_id", "text"))
+    row = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash"))
+    keyed = docs.withColumn("_row", row)
+    found = similar_documents(keyed.select("_row", text.alias("text")), doc_id="_row", **options)
+    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_row"))
+    return keyed.join(kept, keyed["_row"].eqNullSafe(kept["_row"]), "left_semi").dropDuplicates(["_row"]).drop("_row")

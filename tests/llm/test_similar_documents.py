@@ -57,6 +57,13 @@ def test_documents_that_stay(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_and_repeated_rows(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (None, a), (None, b), (None, b + " more"), (2, c), (2, c), (2, c + " more"), (3, None), (3, None), (None, None)]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "-")[0]) for r in kept) == [(0, "-"), (0, "b"), (1, "a"), (2, "c"), (3, "-")]
+
+
 def test_components_of_chains_and_stars(spark):
     rng = np.random.default_rng(3)
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 150)] + [(200, 201), (201, 200), (202, 202)]
