@@ -23,3 +23,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, deal_by: str) -> D
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(deal_by), F.lit(SALTS)).cast("int"))
     repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return dealt.join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A column name that no column of `df` has, in any letter case."""
+    taken = {name.lower() for name in df.columns}
+    name = stem
+    while name.lower() in taken:
+        name += "_"
+    return name
