@@ -70,7 +70,8 @@ class ByteBpe:
 
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of tokens of each text, and all tokens in order; each pre-token is merged once."""
-        pieces = list(map(self.split, chunks))
+        # A chunk of a space and letters is one pre-token; most are.
+        pieces = [[chunk] if chunk[1:].isalpha() and chunk[0] == " " else self.split(chunk) for chunk in chunks]
         number: dict[str, int] = {}
         n_pieces, of = flat([[number.setdefault(piece, len(number)) for piece in own] for own in pieces])
         counts, ids = self.encode_pieces(list(number))

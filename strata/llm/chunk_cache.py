@@ -37,6 +37,12 @@ def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(map(len, lists), np.int64, len(lists)), np.fromiter(chain.from_iterable(lists), np.int64)
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The different numbers of x in ascending order; np.unique is slower on as many."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
+
+
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """First bytes of all chunks of consecutive texts."""
     begins = np.zeros(len(data) + 1, bool)

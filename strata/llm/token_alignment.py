@@ -26,11 +26,11 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from strata.llm.byte_bpe import ByteBpe
-from strata.llm.chunk_cache import ChunkCache, flat, ragged
+from strata.llm.chunk_cache import ChunkCache, distinct, flat, ragged
 from strata.llm.minimal_hash import MinimalHash, build_shard
 from strata.llm.shared import stored, unused_name
 from strata.llm.token_counts import byte_letters
-from strata.llm.word_arrays import quoted, steps, with_text_columns
+from strata.llm.word_arrays import quoted, steps, text_bytes, with_text_columns
 
 #: Pairs that one task hashes, and shards of pairs whose counts a task holds in one pass.
 SHARD_PAIRS, SHARDS_PER_PASS = 1 << 17, 1 << 7
@@ -59,12 +59,13 @@ class TokenPair:
         self.first = ByteBpe({spell(token): i for token, i in vocab.items() if token not in special})
         self.second = other = SentencePieceProcessor(model_proto=pieces)
         self.a_sizes = self.first.sizes
-        self.b_bytes = [
+        b_bytes = [
             bytes([int(other.id_to_piece(i)[3:5], 16)]) if other.is_byte(i) else other.id_to_piece(i).replace("▁", " ").encode()
             for i in range(other.get_piece_size())
         ]
-        self.b_sizes = np.array([len(x) for x in self.b_bytes])
-        if any(" " in token.decode(errors="replace").lstrip(" ") for token in self.b_bytes):
+        self.b_sizes = np.array([len(x) for x in b_bytes])
+        self.b_data, self.b_starts = np.frombuffer(b"".join(b_bytes), np.uint8), np.cumsum(self.b_sizes) - self.b_sizes
+        if any(" " in token.decode(errors="replace").lstrip(" ") for token in b_bytes):
             raise ValueError("pieces must not hold a space after another character")
 
     def align(self, chunks: list[str]) -> tuple[Alignment, np.ndarray]:
@@ -74,10 +75,16 @@ class TokenPair:
         """
         blank = [self.second.piece_to_id("▁")]
         found = self.second.encode([chunk[1:] for chunk in chunks], num_threads=1)
-        b_of = [ids if chunk != " " else blank for ids, chunk in zip(found, chunks)]
-        same = np.fromiter((b"".join(map(self.b_bytes.__getitem__, ids)) == chunk.encode() for ids, chunk in zip(b_of, chunks)), bool, len(chunks))
-        a_counts, a = self.first.encode_chunks([chunk if ok else "" for ok, chunk in zip(same, chunks)])
-        b_counts, b = flat([ids if ok else [] for ok, ids in zip(same, b_of)])
+        b_counts, b = flat([ids if chunk != " " else blank for ids, chunk in zip(found, chunks)])
+        data, offsets = text_bytes(pa.array(chunks, pa.string()))
+        of = np.repeat(np.arange(len(chunks)), b_counts)
+        same = np.bincount(of, self.b_sizes[b], len(chunks)) == np.diff(offsets)
+        fits = same[of]
+        spelled = self.b_data[ragged(self.b_starts[b[fits]], self.b_sizes[b[fits]])]
+        at = np.repeat(np.arange(len(chunks)), np.diff(offsets))
+        same[at[same[at]][spelled != data[same[at]]]] = False
+        b, b_counts = b[same[of]], np.where(same, b_counts, 0)
+        a_counts, a = self.first.encode_chunks([chunk if ok else "" for ok, chunk in zip(same.tolist(), chunks)])
         a_end, b_end = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         ends = np.zeros(int(a_end[-1]) + 1 if len(a) else 1, np.int8)
         ends[a_end] = 1
@@ -209,7 +216,7 @@ def _distinct_pairs(pair: TokenPair):
     def compute(chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         links, same = pair.align(chunks)
         width = len(pair.a_sizes) * len(pair.b_sizes)
-        of, codes = np.divmod(np.unique(links.text_of * width + pair.codes(links)), width)
+        of, codes = np.divmod(distinct(links.text_of * width + pair.codes(links)), width)
         return (~same).astype(np.int64)[:, None], np.bincount(of, minlength=len(chunks)), codes
 
     return compute
@@ -233,7 +240,7 @@ def count_pairs(docs: DataFrame, tokenizers, *, text: str = "text") -> list[Coun
                 ends, found = chunks.lists(rows, offsets)
                 whole = chunks.sums(rows, offsets)[:, 0] == 0
                 of = np.repeat(np.arange(len(whole)), np.diff(ends))
-                once = np.unique((of * width + found)[whole[of]]) % width
+                once = distinct((of * width + found)[whole[of]]) % width
                 codes.append(once)
                 counts.append(np.ones(len(once), np.int64))
                 held += len(once)
@@ -258,10 +265,10 @@ def count_pairs(docs: DataFrame, tokenizers, *, text: str = "text") -> list[Coun
                 yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (sizes, words, in_order))], names=["shard", "sizes", "words", "pairs"])
 
     found = stored(docs.select(F.col(quoted(text)).cast("string")).mapInArrow(find, "pair long, n long"), "token-pairs")
-    distinct = stored(found.select("pair").distinct(), "distinct-pairs")
-    n_shards = max(1, -(-distinct.count() // SHARD_PAIRS))
+    pairs = stored(found.select("pair").distinct(), "distinct-pairs")
+    n_shards = max(1, -(-pairs.count() // SHARD_PAIRS))
     shard = (F.col("pair") % n_shards).cast("int")
-    sharded = distinct.groupBy(shard.alias("shard")).agg(F.collect_list("pair").alias("pairs"))
+    sharded = pairs.groupBy(shard.alias("shard")).agg(F.collect_list("pair").alias("pairs"))
     functions = stored(sharded.mapInArrow(build, "shard int, sizes binary, words binary, pairs binary"), "pair-hashes")
     partial = found.withColumn("shard", shard)
     return [_table(docs.sparkSession, partial, functions, first, n_shards) for first in range(0, n_shards, SHARDS_PER_PASS)]
