@@ -35,9 +35,10 @@ def edited(rng, text, changes):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block", [1 << 15, 8])
-def test_equals_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, shingles", [(1 << 15, 1 << 21), (8, 1000)])
+def test_equals_brute_force(spark, monkeypatch, block, shingles):
     monkeypatch.setattr(module, "BLOCK", block)
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", shingles)
     rng = random.Random(11)
     base = random_texts(60, 5, longest=300)
     texts = ODD_TEXTS + base
@@ -49,9 +50,21 @@ def test_equals_brute_force(spark, monkeypatch, block):
     assert [(r.n_shingles, r.component_id) for r in rows] == brute_components(texts)
 
 
+def test_pages_of_a_template_just_below_the_threshold(spark):
+    """All pairs of the first pages have a similarity of about 0.787; a few others link."""
+    rng = random.Random(2)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    frame = fresh(304)
+    pages = [" ".join(frame + fresh(40)) for _ in range(1500)]
+    pages += [page + " more words" for page in pages[:5]]
+    docs = documents(spark, pages)
+    found = {r.doc_id: r.component_id for r in similar_documents(docs).collect()}
+    assert found == {i: i if i < 1500 else i - 1500 for i in range(1505)}
+
+
 def test_documents_that_stay(spark):
     text = " ".join(map(str, range(40)))
-    docs = documents(spark, [text, "other", None, text, "", text + " 40"])
+    docs = documents(spark, [text, "other", None, text, "", text + " 40"], ("row", "_row", "Row_"))
     assert sorted(r.doc_id for r in keep_one_of_each_group(docs).collect()) == [0, 1, 2, 4]
     assert keep_one_of_each_group(docs).columns == docs.columns
     assert similar_documents(docs.limit(0)).count() == 0
