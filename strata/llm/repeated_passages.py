@@ -1,10 +1,18 @@
-"""Passages that several documents share, found around common anchors.
+"""Passages that several documents share, found with a sparse suffix array.
 
 An anchor is a minimiser: a run of 20 words whose hash is the smallest of 31 neighbouring runs. Equal
 text selects equal places, so any 50 words that two documents share hold an anchor of both, at the
-same place. Anchors that occur in one document alone are dropped. Around each of the others, every
-window of 50 words is looked up among those around equal anchors, and the smallest document id that
-has it is its holder. A document's repeated passages are its windows that an earlier one holds.
+same place. Only the suffixes that begin at anchors are kept, and of these only those whose anchor
+several documents have.
+
+Suffixes of equal anchors are sorted by the words after it, and neighbours are compared: how many
+words they share to the right. All that share at least r words are a run of the sorted suffixes.
+Within a run a match extends to the left as far as the words before the anchor agree, so that every
+window of 50 words finds the smallest document id that has it. A document's repeated passages are
+its windows that an earlier one holds.
+
+Where an anchor occurs more often than one task can sort, its windows are looked up by their hashes
+instead, each by itself. Both ways give the same passages.
 """
 
 from __future__ import annotations
@@ -18,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.shared import join_groups, stored
+from strata.llm.shared import join_groups, stored, unused_name
 from strata.llm.word_arrays import Words, mix, quoted, shingles, split_words, steps, text_bytes, with_text_columns
 
 MIN_WORDS = 50
@@ -190,22 +198,37 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _sorted_suffixes(key: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of suffixes by anchor and following words, and how many words each shares with the one before it.
+
+    Suffixes of different anchors share -1 words.
+    """
+    n, reach, _ = after.shape
+    spelled = np.concatenate([key.astype(">i8").view(np.uint8).reshape(n, 8), after.reshape(n, -1)], axis=1)
+    order = np.argsort(np.ascontiguousarray(spelled).view(f"S{spelled.shape[1]}").ravel(), kind="stable")
+    after, key = after[order], key[order]
+    same = np.pad((after[1:] == after[:-1]).all(2), ((0, 0), (0, 1)))
+    common = np.where(key[1:] == key[:-1], same.argmin(1), -1)
+    return order, np.concatenate([[-1], common])
+
+
 def _matches(table: pa.Table, size: int, min_words: int) -> pa.RecordBatch:
     """For each anchor, the passage around it that earlier documents have too; rows are sorted by key and doc."""
     key, doc, place = (table[c].to_numpy() for c in ("key", "doc", "place"))
     n, reach = len(key), min_words - size
-    sides = []
-    for name in ("before", "after"):
-        codes = np.frombuffer(b"".join(table[name].to_pylist()), np.uint8).reshape(n, reach, 3).astype(np.uint64)
-        codes = codes[:, :, 0] << np.uint64(16) | codes[:, :, 1] << np.uint64(8) | codes[:, :, 2]
-        # Column j has the hash of the j nearest words, and whether the text has so many.
-        sums = np.cumsum(mix(codes + (np.arange(reach, dtype=np.uint64) << np.uint64(24))), axis=1, dtype=np.uint64)
-        sides.append((np.pad(sums, ((0, 0), (1, 0))), np.pad(codes != 0, ((0, 0), (1, 0)), constant_values=True)))
-    (left, has_left), (right, has_right) = sides
+    before, after = (np.frombuffer(b"".join(table[name].to_pylist()), np.uint8).reshape(n, reach, 3) for name in ("before", "after"))
+    codes = before.astype(np.uint64)
+    codes = codes[:, :, 0] << np.uint64(16) | codes[:, :, 1] << np.uint64(8) | codes[:, :, 2]
+    # Column j has the hash of the j nearest words on the left.
+    left = np.pad(np.cumsum(mix(codes + (np.arange(reach, dtype=np.uint64) << np.uint64(24))), axis=1, dtype=np.uint64), ((0, 0), (1, 0)))
+    n_left, n_right = ((side.any(2)).sum(1) for side in (before, after))
+    order, common = _sorted_suffixes(key, after)
     first, last, earlier = np.full(n, np.iinfo(np.int64).max), np.full(n, -1), doc.copy()
+    run = np.empty(n, np.uint64)
     for j in range(reach + 1):
-        row = np.flatnonzero(has_left[:, j] & has_right[:, reach - j])
-        window = mix(mix(left[row, j] + key[row].view(np.uint64)) + right[row, reach - j])
+        run[order] = np.cumsum(common < reach - j)
+        row = np.flatnonzero((n_left >= j) & (n_right >= reach - j))
+        window = mix(left[row, j] + mix(run[row]))
         _, holder, of = np.unique(window, return_index=True, return_inverse=True)
         holder = doc[row[holder]][of]
         again = holder < doc[row]
@@ -237,26 +260,27 @@ def cut_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     """
     repeats = find_repeated_passages(docs, doc_id=doc_id, text=text, min_words=min_words)
     column = F.col(quoted(text))
-    keyed = docs.select("*", F.coalesce(F.col(quoted(doc_id)).cast("long"), F.xxhash64(column)).alias("_doc"), F.xxhash64(column).alias("_text_hash"))
-    joined = keyed.join(repeats.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text_hash"), F.col("repeats").alias("_repeats")), ["_doc", "_text_hash"], "left")
+    row, hashed, spans, cut = (unused_name(docs, name) for name in ("row", "text_hash", "spans", "cut"))
+    keyed = docs.withColumns({row: F.coalesce(F.col(quoted(doc_id)).cast("long"), F.xxhash64(column)), hashed: F.xxhash64(column)})
+    joined = keyed.join(repeats.toDF(row, hashed, spans), [row, hashed], "left")
 
     def compute(batch: pa.RecordBatch) -> list:
         texts = batch.column(text)
         data, offsets = text_bytes(texts)
         words = split_words(texts)
         stays = np.ones(len(data), bool)
-        for i, spans in enumerate(batch.column("_repeats").to_pylist()):
-            for span in spans or ():
+        for i, found in enumerate(batch.column(spans).to_pylist()):
+            for span in found or ():
                 next_word = words.offsets[i] + span["last"] + 1
                 end = words.start[next_word] if next_word < words.offsets[i + 1] else offsets[i + 1]
                 stays[words.start[words.offsets[i] + span["first"]] : end] = False
         ends = np.concatenate([[0], np.cumsum(stays)])[offsets].astype(np.int64)
-        cut = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends), pa.py_buffer(data[stays]))
-        return [pc.if_else(texts.is_null(), None, cut.cast(texts.type))]
+        rest = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends), pa.py_buffer(data[stays]))
+        return [pc.if_else(texts.is_null(), None, rest.cast(texts.type))]
 
-    fields = T.StructType([T.StructField("_cut", T.StringType())])
+    fields = T.StructType([T.StructField(cut, T.StringType())])
     done = with_text_columns(joined, text, fields, compute)
-    return done.select(*[F.col("_cut").alias(c) if c == text else F.col(quoted(c)) for c in docs.columns])
+    return done.select(*[F.col(cut).alias(c) if c == text else F.col(quoted(c)) for c in docs.columns])
 
 
 def documents_with_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

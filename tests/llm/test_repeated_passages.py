@@ -57,7 +57,7 @@ def test_passages_around_a_frequent_notice(spark, monkeypatch, block):
 
 def test_cutting_leaves_the_first_copy_and_clean_documents(spark):
     texts = sample() + ODD_TEXTS
-    docs = documents(spark, texts)
+    docs = documents(spark, texts, ("_doc", "_repeats", "row", "text_hash", "spans", "cut"))
     cut = cut_repeated_passages(docs)
     assert cut.columns == docs.columns
     rows = {r.doc_id: r.text for r in cut.collect()}
