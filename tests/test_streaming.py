@@ -6,6 +6,8 @@ import os
 import tempfile
 import time
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +68,24 @@ def test_batch_size_does_not_change_the_result(spark, landed, sf_small):
     assert sum(r["new_valid"] for r in intake) == len(keys)
 
 
+def test_one_landing_time_in_two_batches(spark, landed):
+    """The copy that comes first by file name arrives in the second batch."""
+    row = pq.read_table(landed[0]).filter(pc.equal(pq.read_table(landed[0])["age"], "55")).slice(0, 1)
+    at = row.schema.get_field_index("_source_file")
+    files = [row.set_column(at, "_source_file", pa.array([name])) for name in ("b.csv", "a.csv")]
+    found = []
+    for parts in (files, [pa.concat_tables(files)]):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for i, part in enumerate(parts):
+            pq.write_table(part, f"{folder}/{i}.parquet")
+            os.utime(f"{folder}/{i}.parquet", (time.time() - 1000 + i, time.time() - 1000 + i))
+        paths = landing.run_landing(spark, folder, run_dir(spark, "t-stream-time"), max_files=1)
+        rows = landing.silver_of(spark, paths).unionByName(landing.quarantine_of(spark, paths), allowMissingColumns=True)
+        found.append([r["_source_file"] for r in rows.collect()])
+        assert [r["new_records"] for r in landing.daily_intake_of(spark, paths).collect()] == [1]
+    assert found == [["a.csv"], ["a.csv"]]
+
+
 def test_resume_after_stop(spark, landed):
     full = os.path.dirname(landed[0])
     partial = tempfile.mkdtemp(prefix="run-", dir="/tmp")
