@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..contract import RecordContract
@@ -95,8 +95,9 @@ def run_silver(bronze: DataFrame, silver_path: str, quarantine_path: str, run_ts
     """Build and write Silver and the quarantine, both replacing earlier versions.
 
     The checked first copies are persisted for the two writes, so the
-    deduplication shuffle runs once, and the Bronze row count and NULL profile
-    are observed on the typed rows while that shuffle runs (no extra pass).
+    deduplication shuffle runs once.  The Bronze row count and NULL profile are an
+    aggregate of their own: metrics observed ahead of a shuffle count a map task's
+    rows again when the task is repeated after the loss of an executor.
     The quarantine is written even when empty, so a clean rerun leaves no
     stale rejects behind.  With ``strict``, fractional numbers in whole-number
     fields stop the run before anything is written; else they become NULL.
@@ -106,12 +107,11 @@ def run_silver(bronze: DataFrame, silver_path: str, quarantine_path: str, run_ts
         report = stored(fractional_cells(bronze, contract), "fractional-cells")
         if not report.isEmpty():
             raise FractionalValuesError(report)
-    profile = Observation("bronze_profile")
-    typed = typed_records(bronze, contract).observe(
-        profile,
+    typed = typed_records(bronze, contract)
+    before = typed.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(n).isNull()).alias(n) for n in contract.names],
-    )
+    ).first()
     checked = first_copies(add_rejection_reason(typed, contract), contract).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -122,7 +122,6 @@ def run_silver(bronze: DataFrame, silver_path: str, quarantine_path: str, run_ts
         rejected_rows = write_layer(rejected, quarantine_path, observe="rejected_rows")
     finally:
         checked.unpersist()
-    before = profile.get
     bronze_rows = int(before["rows"])
     missing_cells = sum(int(before[n]) for n in contract.names)
     return SilverRun(
