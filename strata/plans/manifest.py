@@ -33,18 +33,23 @@ def _earliest_per_file(manifest_df: DataFrame, latest: bool = False, key: str =
     """One manifest row per base name (or ``key``): the earliest or latest received."""
     order = F.col("received_at").desc() if latest else F.col("received_at").asc()
     w = Window.partitionBy(key).orderBy(order, F.col("file_path"), F.col("site_id").asc_nulls_last(),
-                                         F.col("declared_rows").asc_nulls_last())
+                                         F.col("declared_rows").asc_nulls_last(), F.col("sender"))
     return (
         manifest_df.withColumn(FILE, base_name(F.col("file_path")))
         .withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
     )
 
 
+def file_origins(manifest_df: DataFrame, sites_df: DataFrame) -> DataFrame:
+    """``(_source_file, site_code, sender)`` from the earliest delivery of each file."""
+    first = _earliest_per_file(manifest_df).select(FILE, "site_id", "sender")
+    codes = sites_df.select("site_id", "site_code")
+    return first.join(codes, "site_id", "left").select(FILE, "site_code", "sender")
+
+
 def file_sites(manifest_df: DataFrame, sites_df: DataFrame) -> DataFrame:
     """``(_source_file, site_code)`` from the earliest delivery of each file."""
-    first = _earliest_per_file(manifest_df).select(FILE, "site_id")
-    codes = sites_df.select("site_id", "site_code")
-    return first.join(codes, "site_id", "left").select(FILE, "site_code")
+    return file_origins(manifest_df, sites_df).drop("sender")
 
 
 def _with_site(per_file: DataFrame, manifest_df: DataFrame, sites_df: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Reference SQL (DuckDB dialect) for the delivery reports of :mod:`strata.plans.manifest`."""
 
-_FIRST_DELIVERY = """
+FIRST_DELIVERY = """
 first_delivery AS (
   SELECT * FROM (
     SELECT *, regexp_extract(file_path, '[^/]*$') AS _source_file,
            row_number() OVER (PARTITION BY regexp_extract(file_path, '[^/]*$')
                               ORDER BY received_at, file_path, site_id NULLS LAST,
-                                       declared_rows NULLS LAST) AS _r
+                                       declared_rows NULLS LAST, sender) AS _r
     FROM source_files) WHERE _r = 1),
 file_site AS (
-  SELECT f._source_file, s.site_code FROM first_delivery f LEFT JOIN sites s USING (site_id))
+  SELECT f._source_file, s.site_code, f.sender FROM first_delivery f LEFT JOIN sites s USING (site_id))
 """
 
 LATE_FILES_SQL = """
@@ -43,7 +43,7 @@ FROM actual a LEFT JOIN latest l USING (_source_file)
 """
 
 MONTHLY_INTAKE_SQL = f"""
-WITH {_FIRST_DELIVERY.strip()}
+WITH {FIRST_DELIVERY.strip()}
 SELECT fs.site_code, CAST(date_trunc('month', CAST(timezone('UTC', r._ingestion_timestamp_utc) AS DATE)) AS DATE)
        AS month, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT r._source_file) AS BIGINT) AS files
@@ -58,7 +58,7 @@ def site_quality_trend_sql(first_copies_sql: str) -> str:
     ``first_copies_sql`` is a query of the first copies with ``_rejection_reason``.
     """
     return f"""
-WITH {_FIRST_DELIVERY.strip()},
+WITH {FIRST_DELIVERY.strip()},
 firsts AS ({first_copies_sql})
 SELECT fs.site_code,
        CAST(date_trunc('month', CAST(timezone('UTC', c._ingestion_timestamp_utc) AS DATE)) AS DATE) AS month,

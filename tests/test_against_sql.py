@@ -13,6 +13,8 @@ from strata.plans import (
     native,
     native_sql,
     records,
+    rejections,
+    rejections_sql,
 )
 from strata.plans import records_sql as S
 from table_folders import data_dir
@@ -71,6 +73,8 @@ NATIVE = [
      ["source_files", "sites", "cardio_raw"]),
     (manifest.per_site_quality_trend, manifest_sql.SITE_QUALITY_TREND_SQL,
      ["source_files", "sites", "cardio_raw"]),
+    (rejections.rejection_hotspots, rejections_sql.HOT_SLICES_SQL,
+     ["source_files", "sites", "cardio_raw"]),
 ]
 
 
