@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..contract import RecordContract
+from ..operators.odds import odds_ratios
 from ..presets import CARDIAC
 from ..session import run_dir
 from . import records
@@ -89,3 +90,14 @@ def target_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = f"{run_dir(spark, 'classifier')}/model"
     _, scored = fit_and_score(records.gold_frame(spark, data_dir), model_path)
     return scored.select(CARDIAC.id_column, "held_out", "score")
+
+
+def diagnosis_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each clinical feature goes with the diagnosis, the others held equal.
+
+    The vessel count is a number although the contract lists its values; all other coded fields
+    get one term per code.
+    """
+    numbers = [*[f.name for f in CARDIAC.ranged], "ca"]
+    codes = [f.name for f in CARDIAC.coded if f.name not in ("ca", CARDIAC.label)]
+    return odds_ratios(records.silver_valid_frame(spark, data_dir), CARDIAC.label, numbers, codes)
