@@ -41,15 +41,15 @@ def _earliest_per_file(manifest_df: DataFrame, latest: bool = False, key: str =
 
 
 def file_origins(manifest_df: DataFrame, sites_df: DataFrame) -> DataFrame:
-    """``(_source_file, site_code, sender)`` from the earliest delivery of each file."""
+    """``(_source_file, site_code, country, sender)`` from the earliest delivery of each file."""
     first = _earliest_per_file(manifest_df).select(FILE, "site_id", "sender")
-    codes = sites_df.select("site_id", "site_code")
-    return first.join(codes, "site_id", "left").select(FILE, "site_code", "sender")
+    codes = sites_df.select("site_id", "site_code", "country")
+    return first.join(codes, "site_id", "left").select(FILE, "site_code", "country", "sender")
 
 
 def file_sites(manifest_df: DataFrame, sites_df: DataFrame) -> DataFrame:
     """``(_source_file, site_code)`` from the earliest delivery of each file."""
-    return file_origins(manifest_df, sites_df).drop("sender")
+    return file_origins(manifest_df, sites_df).select(FILE, "site_code")
 
 
 def _with_site(per_file: DataFrame, manifest_df: DataFrame, sites_df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ first_delivery AS (
                                        declared_rows NULLS LAST, sender) AS _r
     FROM source_files) WHERE _r = 1),
 file_site AS (
-  SELECT f._source_file, s.site_code, f.sender FROM first_delivery f LEFT JOIN sites s USING (site_id))
+  SELECT f._source_file, s.site_code, s.country, f.sender FROM first_delivery f LEFT JOIN sites s USING (site_id))
 """
 
 LATE_FILES_SQL = """

@@ -15,6 +15,8 @@ from strata.plans import (
     records,
     rejections,
     rejections_sql,
+    release,
+    release_sql,
 )
 from strata.plans import records_sql as S
 from table_folders import data_dir
@@ -73,6 +75,8 @@ NATIVE = [
      ["source_files", "sites", "cardio_raw"]),
     (manifest.per_site_quality_trend, manifest_sql.SITE_QUALITY_TREND_SQL,
      ["source_files", "sites", "cardio_raw"]),
+    (release.anonymised_release, release_sql.ANONYMOUS_RECORDS_SQL,
+     ["source_files", "sites", "cardio_raw"]),
     (rejections.rejection_hotspots, rejections_sql.HOT_SLICES_SQL,
      ["source_files", "sites", "cardio_raw"]),
 ]
