@@ -47,3 +47,16 @@ def test_loads_resume_and_leave_earlier_rows_alone(spark, sf_small, monkeypatch)
     assert _rows(loads.gold().select(*CARDIAC.names)) == _rows(full)
     rejected = first.where("n = 1").where("_rejection_reason != ''").count()
     assert loads.layer("quarantine").count() == rejected
+
+
+def test_new_records_are_settled_before_the_loads(spark, sf_small):
+    """A record that lands again in later months is no row of theirs, and one loaded earlier is none at all."""
+    row = spark.read.parquet(os.path.join(sf_small, "cardio_raw.parquet")).where("age = '55'").limit(1).drop(ORDER[0])
+    landed = lambda *days: row.select("*", F.explode(F.array(*[F.lit(d).cast("timestamp") for d in days])).alias(ORDER[0]))
+    loads = MonthlyLoads(spark, run_dir(spark, "t-monthly-new"))
+    typed = loads.typed_by_month(landed("2026-03-05", "2026-01-09", "2026-02-01"))
+    assert [str(r["load_month"]) for r in typed.collect()] == ["2026-01-01"]
+    loads.load_all(landed("2026-01-09"))
+    loads.load_all(landed("2026-02-01", "2026-03-05"))
+    assert [str(m) for m in sorted(loads.finished())] == ["2026-01-01", "2026-02-01", "2026-03-01"]
+    assert loads.layer("silver").count() + loads.layer("quarantine").count() == 1
