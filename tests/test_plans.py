@@ -67,3 +67,10 @@ def test_site_reports_join_small_tables_by_broadcast(spark, sf_small, query):
     plan = plan_of(query(spark, sf_small))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("query", [records.surrogate_record_id], ids=["ids"])
+def test_numbering_does_not_repeat_the_deduplication(spark, sf_small, query):
+    """What counts and numbers the valid records reads them as stored, not the landed rows again."""
+    files = query(spark, sf_small).inputFiles()
+    assert files and not any("cardio_raw" in f for f in files)
