@@ -69,7 +69,7 @@ def test_site_reports_join_small_tables_by_broadcast(spark, sf_small, query):
     assert "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("query", [records.surrogate_record_id], ids=["ids"])
+@pytest.mark.parametrize("query", [records.gold_frame, records.surrogate_record_id], ids=["gold", "ids"])
 def test_numbering_does_not_repeat_the_deduplication(spark, sf_small, query):
     """What counts and numbers the valid records reads them as stored, not the landed rows again."""
     files = query(spark, sf_small).inputFiles()
