@@ -41,3 +41,11 @@ def test_typing_is_idempotent(spark):
         to_decimal(F.col("d").cast("string")).alias("d"),
     )
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def test_whole_numbers_are_cells_that_spark_would_read_too_leniently(spark):
+    """Spark's cast trims line ends and other white space; only spaces and tabs may surround a number."""
+    cells = {"7": 7, "-7": -7, "007": 7, "+7": 7, "-0": 0, " 7\t": 7, "7.0": 7, "7e1": 70, "7\n": None, "\r7": None,
+             "\x0b7": None, "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "7.5": None, "": None}
+    rows = spark.createDataFrame(list(cells.items()), "text string, want bigint")
+    assert [(r["text"], r["got"]) for r in rows.select("text", to_whole(F.col("text")).alias("got")).collect()] == list(cells.items())
