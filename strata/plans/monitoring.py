@@ -18,38 +18,43 @@ from ..session import stored
 from . import records, silver
 
 
-def _one_field_apart(contract: RecordContract) -> F.Column:
-    """Per field: its name, its value, and the values of all other fields."""
-    number = lambda name: F.col(name).cast("double")
-    return F.array(*[
-        F.struct(
-            F.lit(name).alias("column_name"),
-            number(name).alias("value"),
-            F.array(*[number(other) for other in contract.names if other != name]).alias("others"),
-        )
-        for name in contract.names
-    ])
+#: Fields are dealt to this many groups; a damaged copy agrees with its original outside the failed field's group.
+FIELD_GROUPS = 5
 
 
 def damaged_copies(checked: DataFrame, contract: RecordContract = CARDIAC) -> DataFrame:
     """Rejected records with one failed field that equal a valid record in all others.
 
-    ``checked`` holds first copies with their rejection reason.  Valid records
-    are keyed by each choice of 13 fields, reduced to the keys that rejected
-    records have, and counted per key before the two sides meet.
+    ``checked`` holds first copies with their rejection reason.  The two sides meet
+    in the fields outside the failed field's group, so a valid record is keyed once
+    per group and not once per field; the other fields are compared after that.
     """
-    key = ["column_name", "others"]
+    names = contract.names
     lineage = ["_source_file", "_ingestion_timestamp_utc", "_source_row_number"]
+    numbers = [F.col(n).cast("double").alias(n) for n in names]
+    outside = [F.xxhash64(F.lit(g), *[n for i, n in enumerate(names) if i % FIELD_GROUPS != g]) for g in range(FIELD_GROUPS)]
     failed = F.regexp_extract(REASON, "^(?:missing|invalid|out_of_range)_(.*);$", 1)
-    rejected = checked.filter(code_count(F.col(REASON)) == 1).select(
-        *lineage, failed.alias("_failed"), F.inline(_one_field_apart(contract))
-    ).filter(F.col("column_name") == F.col("_failed"))
-    valid = checked.filter(F.col(REASON) == "").select(F.inline(_one_field_apart(contract)))
-    originals = valid.join(rejected.select(key).distinct(), key, "left_semi").groupBy(key).agg(
-        F.count(F.lit(1)).alias("matches"), F.min("value").alias("_value")
+    is_failed = [F.col("column_name") == n for n in names]
+    of_failed = lambda values: F.coalesce(*[F.when(here, value) for here, value in zip(is_failed, values)])
+
+    rejected = checked.filter(code_count(F.col(REASON)) == 1).select(*lineage, failed.alias("column_name"), *numbers).select(
+        *lineage, "column_name", of_failed([F.col(n) for n in names]).alias("rejected_value"),
+        # Blank in the failed field, so that equal keys mean equal other fields.
+        *[F.when(here, 0.0).otherwise(F.col(n)).alias(n) for here, n in zip(is_failed, names)],
     )
+    key = ["column_name", *names]
+    wanted = rejected.select(key).distinct().withColumn(
+        "_block", of_failed([outside[i % FIELD_GROUPS] for i in range(len(names))])
+    ).alias("wanted")
+    valid = checked.filter(F.col(REASON) == "").select(*numbers).select("*", F.explode(F.array(*outside)).alias("_block")).alias("valid")
+    equal = F.col("valid._block") == F.col("wanted._block")
+    for here, n in zip(is_failed, names):
+        equal = equal & (here | (F.col(f"valid.{n}") == F.col(f"wanted.{n}")))
+    originals = valid.join(wanted, equal).select(
+        "wanted.column_name", *[f"wanted.{n}" for n in names], of_failed([F.col(f"valid.{n}") for n in names]).alias("_value")
+    ).groupBy(key).agg(F.count(F.lit(1)).alias("matches"), F.min("_value").alias("_value"))
     return rejected.join(originals, key).select(
-        *lineage, "column_name", F.col("value").alias("rejected_value"), "matches",
+        *lineage, "column_name", "rejected_value", "matches",
         F.when(F.col("matches") == 1, F.col("_value")).alias("valid_value"),
     )
 
