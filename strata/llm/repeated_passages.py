@@ -101,10 +101,11 @@ def find_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     anchored = stored(named.mapInArrow(select, "key long, doc long, text_hash long, place int"), "anchors")
     shared = anchored.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where("earliest < latest")
     shared = stored(shared.select("key", (F.col("n") > BLOCK).alias("large")), "shared-anchors")
-    found = _in_small_groups(named, _places(anchored, shared.where("not large")), size, min_words)
-    large = shared.where("large")
-    if not large.isEmpty():
-        found = found.union(_in_large_groups(named, _places(anchored, large), size, min_words))
+    # Both ways read the same join, so that Spark shuffles the texts once.
+    located = named.join(_places(anchored, shared), ["doc", "text_hash"])
+    found = _in_small_groups(located, size, min_words)
+    if not shared.where("large").isEmpty():
+        found = found.union(_in_large_groups(located, size, min_words))
     grouped = found.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "last", "earlier_id")).alias("found"))
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,25 +116,27 @@ def find_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     return grouped.mapInArrow(unite, T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text_hash", T.LongType()), T.StructField("repeats", _SPANS)]))
 
 
-def _places(anchored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Where each document has the anchors in question."""
-    chosen = join_groups(anchored, keys, "key", "doc").where("large is not null")
-    return chosen.groupBy("doc", "text_hash").agg(F.collect_set("place").alias("places"))
+def _places(anchored: DataFrame, shared: DataFrame) -> DataFrame:
+    """Where each document has anchors that others have too: those of small groups and those of large ones."""
+    chosen = join_groups(anchored, shared, "key", "doc").where("large is not null")
+    return chosen.groupBy("doc", "text_hash").agg(
+        F.collect_set(F.when(~F.col("large"), F.col("place"))).alias("in_small"), F.collect_set(F.when(F.col("large"), F.col("place"))).alias("in_large"),
+    )
 
 
-def _anchor_words(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words of a batch with `text` and `places`, its anchors' first words, and the row of each."""
-    words, places = split_words(batch.column("text")), batch.column("places")
-    owner = np.repeat(np.arange(len(batch)), np.diff(places.offsets.to_numpy()))
-    return words, words.offsets[owner] + places.flatten().to_numpy(), owner
+def _anchor_words(batches: Iterator[pa.RecordBatch], places: str) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray]]:
+    """Rows that have places in that column, with their words, the anchors' first words, and the row of each."""
+    for batch in _small(batch.filter(pc.greater(pc.list_value_length(batch.column(places)), 0)) for batch in batches):
+        words, found = split_words(batch.column("text")), batch.column(places)
+        owner = np.repeat(np.arange(len(batch)), np.diff(found.offsets.to_numpy()))
+        yield batch, words, words.offsets[owner] + found.flatten().to_numpy(), owner
 
 
-def _in_small_groups(named: DataFrame, places: DataFrame, size: int, min_words: int) -> DataFrame:
+def _in_small_groups(located: DataFrame, size: int, min_words: int) -> DataFrame:
     """Repeated passages around anchors of which one task can hold all that are equal."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
-            words, at, owner = _anchor_words(batch)
+        for batch, words, at, owner in _anchor_words(batches, "in_small"):
             hashes, first = shingles(words, size, short_texts=False)
             key = hashes[np.searchsorted(first, at)].view(np.int64)
             place = (at - words.offsets[owner]).astype(np.int32)
@@ -146,16 +149,15 @@ def _in_small_groups(named: DataFrame, places: DataFrame, size: int, min_words:
         for table in _whole_groups(batches):
             yield _matches(table, size, min_words)
 
-    rows = named.join(places, ["doc", "text_hash"]).mapInArrow(extend, "key long, doc long, text_hash long, place int, before binary, after binary")
+    rows = located.mapInArrow(extend, "key long, doc long, text_hash long, place int, before binary, after binary")
     return rows.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(compare, _FOUND)
 
 
-def _in_large_groups(named: DataFrame, places: DataFrame, size: int, min_words: int) -> DataFrame:
+def _in_large_groups(located: DataFrame, size: int, min_words: int) -> DataFrame:
     """Repeated passages around anchors of any number; each window finds its holder by itself."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
-            words, at, _ = _anchor_words(batch)
+        for batch, words, at, _ in _anchor_words(batches, "in_large"):
             hashes, first = shingles(words, min_words, short_texts=False)
             # A window is wanted if an anchor begins at one of its first words.
             anchors_before = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(words.hash)))])
@@ -165,7 +167,7 @@ def _in_large_groups(named: DataFrame, places: DataFrame, size: int, min_words:
             ids = (batch.column(c).take(pa.array(owner)) for c in ("doc", "text_hash"))
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *ids, pa.array(first - words.offsets[owner])], names=["window", "doc", "text_hash", "first"])
 
-    windows = stored(named.join(places, ["doc", "text_hash"]).mapInArrow(cut, "window long, doc long, text_hash long, first long"), "windows")
+    windows = located.mapInArrow(cut, "window long, doc long, text_hash long, first long")
     holders = windows.groupBy("window").agg(F.min("doc").alias("earlier_id"), F.max("doc").alias("latest")).where("earlier_id < latest").drop("latest")
     return join_groups(windows, holders, "window", "doc").where("earlier_id < doc").select("doc", "text_hash", "first", (F.col("first") + min_words - 1).alias("last"), "earlier_id")
 

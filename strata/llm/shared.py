@@ -18,11 +18,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, deal_by: str) -> D
     """Left-join rows to at most one row of `groups` by `key`, where one key may hold most rows.
 
     The rows of a key are dealt by the hash of `deal_by`; `groups`, which should hold only keys
-    that add something, is repeated for each deal.
+    that add something, is repeated for each deal. Spark takes its size before that, so it must not
+    choose to broadcast it: the driver would hold all repeats.
     """
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(deal_by), F.lit(SALTS)).cast("int"))
     repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(repeated, [key, "_salt"], "left").drop("_salt")
+    return dealt.join(repeated.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
 def unused_name(df: DataFrame, stem: str) -> str:

@@ -5,6 +5,7 @@ import pytest
 from odd_rows import ODD_TEXTS, documents, random_texts
 from strata.llm import repeated_passages as module
 from strata.llm.repeated_passages import cut_repeated_passages, find_repeated_passages
+from strata.llm.shared import join_groups
 
 
 def brute(texts, least=50):
@@ -68,3 +69,10 @@ def test_cutting_leaves_the_first_copy_and_clean_documents(spark):
         else:
             assert rows[i].split() == [w for k, w in enumerate(text.split()) if k not in found[i]]
     assert cut_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_repeated_groups_are_not_broadcast(spark):
+    rows, groups = spark.range(50).selectExpr("id % 7 AS key", "id"), spark.range(5).selectExpr("id AS key", "id * 10 AS tens")
+    joined = join_groups(rows, groups, "key", "id")
+    assert sorted((r.id, r.tens) for r in joined.collect()) == [(i, i % 7 * 10 if i % 7 < 5 else None) for i in range(50)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
