@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 
 from strata.llm.word_arrays import HashTable, hash_runs, list_array, mix, powers, quoted, with_text_columns
 
+#: Bytes of text whose lattices are in memory at once; they take over a hundred times as much.
+STEP_BYTES = 512 << 10
 _SPACE = 0x2581
 _SEGMENTATION = T.StructType([
     T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("log_probability", T.DoubleType()), T.StructField("inclusion", T.DoubleType()),
@@ -328,7 +330,7 @@ def sample_segmentations(docs: DataFrame, model: str, *, key: str = "doc_id", te
 
     seeded = docs.withColumn("_seed", F.xxhash64(F.col(quoted(key))))
     names = [c for c in docs.columns if keep is None or c in keep]
-    return with_text_columns(seeded, text, FIELDS, compute, [*names, "_seed"]).drop("_seed")
+    return with_text_columns(seeded, text, FIELDS, compute, [*names, "_seed"], STEP_BYTES).drop("_seed")
 
 
 def decode_pieces(rows: DataFrame, model: str, *, pieces: str = "pieces", out: str = "decoded") -> DataFrame:

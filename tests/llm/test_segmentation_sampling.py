@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from odd_rows import ODD_TEXTS, documents, random_texts
+from strata.llm import segmentation_sampling as module
 from strata.llm.segmentation_sampling import Pieces, decode_pieces, draw_segmentations, sample_segmentations
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -75,3 +77,17 @@ def test_round_trip_and_independence_of_partitions(spark):
     assert all(len({tuple(s.pieces) for s in r.segmentations}) == len(r.segmentations) for r in rows)
     assert all(len(r.segmentations) == 3 for r in rows[len(ODD_TEXTS) :] if len(r.text) > 20)
     assert sample_segmentations(docs.limit(0), PATH).count() == 0
+
+
+def test_memory_of_one_step_is_bounded(pieces):
+    texts, size = [], 0
+    for text in random_texts(20_000, 3, longest=300):
+        if size + len(text.encode()) > module.STEP_BYTES:
+            break
+        texts.append(text)
+        size += len(text.encode())
+    tracemalloc.start()
+    draw_segmentations(pieces, texts, np.arange(len(texts), dtype=np.uint64), 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert size > module.STEP_BYTES / 2 and peak < 200e6, (size, peak)
