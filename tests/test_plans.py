@@ -49,6 +49,16 @@ def test_keep_first_limits_each_key_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("query", [
+    records.rejection_reasons,
+])
+def test_tasks_that_read_hold_no_rows_for_deduplication(spark, sf_small, query):
+    tree = plan_of(query(spark, sf_small)).split("\n\n")[0]
+    reading = tree.split("Exchange")[-1]
+    assert "Scan parquet" in reading
+    assert not any(step in reading for step in ("Sort", "Aggregate", "WindowGroupLimit"))
+
+
 def test_header_filter_reaches_the_scan(spark, sf_small):
     plan = plan_of(bronze.csv_detect_delimiter(spark, sf_small))
     assert "PushedFilters: [IsNotNull(line_number), EqualTo(line_number,1)]" in plan
