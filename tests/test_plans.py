@@ -53,6 +53,7 @@ def test_keep_first_limits_each_key_before_the_shuffle(spark, sf_small):
     records.rejection_reasons,
     records.duplicate_removal_count,
     records.duplicate_group_sizes,
+    records.cohort_summary_wide,
 ])
 def test_tasks_that_read_hold_no_rows_for_deduplication(spark, sf_small, query):
     tree = plan_of(query(spark, sf_small)).split("\n\n")[0]
